@@ -55,11 +55,17 @@ def csv_scan(
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a CSV dataset of ``df``: header, RFC 4180 quoting, one file per partition."""
+    """Overwrite ``path`` with a CSV dataset of ``df``: header, RFC 4180 quoting, one file per partition.
+
+    Spaces around values are kept: a category such as ' pizza ' is data, and
+    Spark's CSV writer would trim it by default.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIME_WRITE_FORMAT)
         .csv(path)
     )
@@ -71,6 +77,8 @@ def read_csv_dataset(spark: SparkSession, path: str, schema: T.StructType) -> Da
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
