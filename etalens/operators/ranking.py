@@ -10,8 +10,13 @@ the number of ranges chosen here, never by the data, and it is broadcast.
 A unique tie-breaker taken from the scan position is appended to the key, so
 that even a heavy group of identical keys (say a third of all rows sharing one
 order time) is spread over several ranges instead of landing in one task.
-Both branches (range counts and numbered rows) read the same range exchange,
-which Spark executes once and reuses.
+
+The range-partitioned, sorted rows are checkpointed to the shared folder
+before they are numbered.  Numbering reads each row's partition index, and
+both branches (range counts and numbered rows) must see the same partitions:
+a re-executed or adaptively coalesced shuffle gives no such promise, a
+checkpoint does.  It also cuts the lineage, so a lost executor recomputes
+from the checkpoint rather than from the source.
 """
 
 from __future__ import annotations
@@ -52,8 +57,11 @@ def global_row_number(
     ``total_name`` the row count n is added too.
     """
     keys = [col_(c) for c in order_by] + [F.col(_TIE)]
-    ranged = df.withColumn(_TIE, F.monotonically_increasing_id()).repartitionByRange(
-        _num_ranges(df, num_ranges), *keys
+    ranged = (
+        df.withColumn(_TIE, F.monotonically_increasing_id())
+        .repartitionByRange(_num_ranges(df, num_ranges), *keys)
+        .sortWithinPartitions(*keys)
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy(F.spark_partition_id().alias(_RANGE)).agg(F.count(F.lit(1)).alias(_COUNT))
     every_range = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -63,8 +71,7 @@ def global_row_number(
         F.sum(_COUNT).over(Window.partitionBy()).alias(_TOTAL),
     )
     numbered = (
-        ranged.sortWithinPartitions(*keys)
-        .withColumn(_POS, F.monotonically_increasing_id())
+        ranged.withColumn(_POS, F.monotonically_increasing_id())
         .withColumn(_RANGE, F.shiftright(F.col(_POS), 33).cast("int"))
     )
     local = F.col(_POS) - F.shiftleft(F.col(_RANGE).cast("bigint"), 33)
