@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from etalens.operators import accuracy, cleaning, kpis, profiling, ranking, reports, scorecard
 from etalens.plans import tables
 from etalens.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, WAREHOUSE_SCHEMA
-from etalens.sources import feed, files, warehouse
+from etalens.sources import feed, files, jdbc, warehouse
 
 # The notebook's hourly accuracy query, run over the cleaned table's view by default.
 FACT_DELIVERIES_HOURLY_SQL = """
@@ -334,6 +334,18 @@ def kpi_top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_top_stores(tables.warehouse_rows(spark, data_dir))
 
 
+def load_rider_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the database table rider_data with the cleaned rows; returns the table read back.
+
+    The database is named by the session setting ``spark.etalens.rider_data.url``
+    (an embedded in-process database when unset); user and password come
+    from the environment, never from the URL.
+    """
+    url, props = jdbc.target(spark)
+    jdbc.jdbc_replace_load(tables.cleaned(spark, data_dir), url, "rider_data", properties=props)
+    return jdbc.jdbc_read(spark, url, "rider_data", properties=props)
+
+
 # ------------------------------------------------------------ exports
 
 
@@ -379,6 +391,14 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_feed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery cleaning applied to the orders parsed from the export feed."""
-    good = feed.good_orders(_parsed_feed(spark, data_dir)).select(*RAW_COLUMNS)
+    """The delivery cleaning applied to the orders parsed from the export feed.
+
+    The parsed feed is stored first, as the ingest job stores it, and the
+    cleaning reads the stored good rows: parsing and cleaning stay two
+    stages with a table between them, instead of one plan whose generated
+    code inlines every field parser into every cleaning expression.
+    """
+    path = files.run_dir(spark, "clean_feed_orders")
+    feed.write_parsed(_parsed_feed(spark, data_dir), path)
+    good = feed.read_good(spark, path).select(*RAW_COLUMNS)
     return cleaning.clean_deliveries(good).select(*CLEAN_COLUMNS)

@@ -1,11 +1,12 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, for testing them.
 
 Each ``sql/<job>.sql`` file computes the result of the job of that name over
-views named after the tables.  Three shared results may be read by name and
+views named after the tables.  Four shared results may be read by name and
 are added as common table expressions when a file uses them: ``cleaned``
 (the cleaned delivery table), ``cleaned_ids`` (cleaned rows with their
 chronological id ``id``, position ``rn`` and row count ``n``) and ``scored``
-(those rows with the candidate ETA rule's phase, estimate and error).
+(those rows with the candidate ETA rule's phase, estimate and error) and
+``built`` (the warehouse rows built from the cleaned rows).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ SHARED = (
     ("cleaned", "cleaned_orders.sql"),
     ("cleaned_ids", "cleaned_ids.sql"),
     ("scored", "scored_orders.sql"),
+    ("built", "built_warehouse.sql"),
 )
 
 

@@ -14,6 +14,22 @@ from pyspark.sql import functions as F
 from etalens.schemas import CLEAN_SCHEMA
 
 
+# Session setting naming the database that receives the cleaned rows.
+URL_SETTING = "spark.etalens.rider_data.url"
+# Without that setting: an embedded in-memory database inside this process,
+# seen by nobody else (used for local runs and tests; it opens no port).
+EMBEDDED_URL = "jdbc:derby:memory:etalens;create=true"
+EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def target(spark: SparkSession) -> tuple[str, dict[str, str]]:
+    """The JDBC URL and extra properties of the rider database for this session."""
+    url = spark.conf.get(URL_SETTING, None)
+    if url:
+        return url, {}
+    return EMBEDDED_URL, {"driver": EMBEDDED_DRIVER}
+
+
 def credentials_from_env(user_var: str = "DB_USER", password_var: str = "DB_PASSWORD") -> dict[str, str]:
     """JDBC ``user`` / ``password`` properties from environment variables (absent ones are left out)."""
     props = {}
@@ -31,19 +47,22 @@ def jdbc_replace_load(
     properties: dict[str, str] | None = None,
     num_partitions: int = 8,
     batch_size: int = 10000,
+    flatten_columns: tuple[str, ...] = ("order_load_band",),
 ) -> None:
     """Drop, recreate and fill ``table`` with the rows of ``df``.
 
-    A line break inside a text value becomes a space.  The write runs with
-    ``num_partitions`` parallel connections and batched inserts.  A rerun
-    replaces the table, so a stopped and restarted load leaves one copy.
+    A line break inside a ``flatten_columns`` value becomes a space.  The
+    write runs with ``num_partitions`` parallel connections and batched
+    inserts; each connection commits its rows in one transaction, so a
+    retried task never leaves half a partition behind.  A rerun drops and
+    recreates the table, so a stopped and restarted load leaves one copy.
     """
     props = dict(credentials_from_env())
     props.update(properties or {})
     out = df
-    for f in df.schema.fields:
-        if f.dataType.simpleString() == "string":
-            out = out.withColumn(f.name, F.regexp_replace(F.col(f.name), r"\r?\n", " "))
+    for name in flatten_columns:
+        if name in df.columns:
+            out = out.withColumn(name, F.regexp_replace(F.col(name), r"\r?\n", " "))
     (
         out.repartition(num_partitions)
         .write.mode("overwrite")
