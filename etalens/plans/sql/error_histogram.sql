@@ -1,5 +1,6 @@
 WITH c AS (
-    SELECT greatest(-40, least(60, eta_error_mins)) AS x, eta_error_mins FROM cleaned
+    SELECT CASE WHEN eta_error_mins IS NOT NULL THEN greatest(-40, least(60, eta_error_mins)) END AS x, eta_error_mins
+    FROM cleaned
 ), s AS (
     SELECT CASE WHEN max(x) = min(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
            CASE WHEN max(x) = min(x) THEN max(x) + 0.5 ELSE max(x) END AS hi,
@@ -7,7 +8,7 @@ WITH c AS (
     FROM c
 ), b AS (
     SELECT least(59, CAST(floor((x - lo) * 60 / (hi - lo)) AS INTEGER)) AS bin, count(*) AS orders
-    FROM c, s GROUP BY 1
+    FROM c, s WHERE x IS NOT NULL GROUP BY 1
 )
 SELECT CAST(g.bin AS INTEGER) AS bin, s.lo + g.bin * (s.hi - s.lo) / 60 AS bin_lo,
        s.lo + g.bin * (s.hi - s.lo) / 60 + (s.hi - s.lo) / 60 AS bin_hi,

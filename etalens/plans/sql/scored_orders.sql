@@ -7,8 +7,10 @@ WITH z AS (
     FROM z
 ), m AS (
     SELECT *, CASE WHEN before THEN 'Before Optimization' ELSE 'After Optimization' END AS phase,
-           greatest(5, least(120, estimated_total_mins * 2.8 + CASE WHEN before THEN 3 ELSE 1 END
-                    + CASE WHEN before THEN 10 ELSE 7.2 END * sqrt(-2 * ln(u1)) * cos(2 * pi() * u2))) AS eta_model
+           CASE WHEN estimated_total_mins IS NOT NULL THEN
+               greatest(5, least(120, estimated_total_mins * 2.8 + CASE WHEN before THEN 3 ELSE 1 END
+                        + CASE WHEN before THEN 10 ELSE 7.2 END * sqrt(-2 * ln(u1)) * cos(2 * pi() * u2)))
+           END AS eta_model
     FROM s
 )
 SELECT *, actual_duration_mins - eta_model AS model_error FROM m
