@@ -70,7 +70,8 @@ def sql_over_view(spark: SparkSession, data_dir: str, sql: str = FACT_DELIVERIES
 
 def kpi_summary(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ("market_id",)) -> DataFrame:
     """The six-metric accuracy bundle of the platform estimate per ``by`` group, 1 dp."""
-    return kpis.kpi_summary(tables.cleaned(spark, data_dir), by=by).orderBy(*by)
+    out = kpis.kpi_summary(tables.cleaned(spark, data_dir), by=by)
+    return out.orderBy(*by) if by else out
 
 
 # ---------------------------------------------------------- raw profiling
