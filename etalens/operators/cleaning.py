@@ -67,10 +67,11 @@ def parse_timestamps(
         text = F.col(c)
         parsed = parse_time_text(text, pattern)
         if strict:
-            parsed = F.when(
-                text.isNotNull() & parsed.isNull(),
-                F.raise_error(F.concat(F.lit(f"{c} is not a valid time: "), text)),
-            ).otherwise(parsed)
+            # The parsed value is referenced once: a NULL parse of non-null text raises.
+            parsed = F.coalesce(
+                parsed,
+                F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"{c} is not a valid time: "), text))),
+            )
         out = out.withColumn(c, parsed)
     return out
 
@@ -99,8 +100,12 @@ def filter_duration(
 
 
 def kept_rows(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Raw rows that survive cleaning, before filling: both times present, duration 5-120 minutes."""
-    return prepare_raw(raw, strict).transform(drop_missing_timestamps).transform(filter_duration)
+    """Raw rows that survive cleaning, before filling: both times present, duration 5-120 minutes.
+
+    The duration filter alone drops rows missing a time too (their duration
+    is NULL), so the parsed times are referenced by one predicate only.
+    """
+    return prepare_raw(raw, strict).transform(filter_duration)
 
 
 def fill_values(kept: DataFrame) -> DataFrame:

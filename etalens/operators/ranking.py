@@ -11,12 +11,12 @@ A unique tie-breaker taken from the scan position is appended to the key, so
 that even a heavy group of identical keys (say a third of all rows sharing one
 order time) is spread over several ranges instead of landing in one task.
 
-The range-partitioned, sorted rows are checkpointed to the shared folder
-before they are numbered.  Numbering reads each row's partition index, and
-both branches (range counts and numbered rows) must see the same partitions:
-a re-executed or adaptively coalesced shuffle gives no such promise, a
-checkpoint does.  It also cuts the lineage, so a lost executor recomputes
-from the checkpoint rather than from the source.
+Each row's range and position within it are computed in the task that sorts
+the range and stored with the row, in one write to the shared folder.
+Counting and numbering then read those stored values, so they agree even
+when a shuffle is re-executed or adaptively coalesced, and the write cuts the
+lineage: a lost executor recomputes from the stored rows, not from the
+source.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from etalens import config
 from etalens.functions.expressions import col_
 from etalens.schemas import CLEAN_COLUMNS, RAW_COLUMNS
+from etalens.sources.files import run_dir
 
 _TIE = "__tie"
 _RANGE = "__range"
@@ -54,31 +55,33 @@ def global_row_number(
     """Add ``name`` = 1..n in the order of ``order_by`` (ascending, nulls first unless the Column says otherwise).
 
     Rows that tie on every key are numbered consecutively in scan order.  With
-    ``total_name`` the row count n is added too.
+    ``total_name`` the row count n is added too.  The sorted rows are written
+    once to a fresh folder under the session's checkpoint directory.
     """
+    spark = df.sparkSession
     keys = [col_(c) for c in order_by] + [F.col(_TIE)]
-    ranged = (
+    path = run_dir(spark, "numbering")
+    (
         df.withColumn(_TIE, F.monotonically_increasing_id())
         .repartitionByRange(_num_ranges(df, num_ranges), *keys)
         .sortWithinPartitions(*keys)
-        .checkpoint(eager=True)
+        .withColumn(_RANGE, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_RANGE).cast("bigint"), 33))
+        .drop(_TIE)
+        .write.parquet(path)
     )
-    counts = ranged.groupBy(F.spark_partition_id().alias(_RANGE)).agg(F.count(F.lit(1)).alias(_COUNT))
+    stored = spark.read.parquet(path)
+    counts = stored.groupBy(_RANGE).agg(F.count(F.lit(1)).alias(_COUNT))
     every_range = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(
         F.col(_RANGE),
         (F.sum(_COUNT).over(every_range) - F.col(_COUNT)).alias(_OFFSET),
         F.sum(_COUNT).over(Window.partitionBy()).alias(_TOTAL),
     )
-    numbered = (
-        ranged.withColumn(_POS, F.monotonically_increasing_id())
-        .withColumn(_RANGE, F.shiftright(F.col(_POS), 33).cast("int"))
-    )
-    local = F.col(_POS) - F.shiftleft(F.col(_RANGE).cast("bigint"), 33)
-    out = numbered.join(F.broadcast(offsets), _RANGE).withColumn(name, F.col(_OFFSET) + local + F.lit(1))
+    out = stored.join(F.broadcast(offsets), _RANGE).withColumn(name, F.col(_OFFSET) + F.col(_POS) + F.lit(1))
     if total_name:
         out = out.withColumn(total_name, F.col(_TOTAL))
-    return out.drop(_TIE, _RANGE, _POS, _OFFSET, _TOTAL)
+    return out.select(*df.columns, name, *([total_name] if total_name else []))
 
 
 def assign_ids(clean: DataFrame, num_ranges: int | None = None) -> DataFrame:
@@ -102,6 +105,17 @@ def chronological_rank(
     return global_row_number(df, order_by, name="rn", total_name="total", num_ranges=num_ranges)
 
 
+def rank_of_chronological_ids(ids: DataFrame) -> DataFrame:
+    """``rn`` and ``total`` for rows whose ``id`` came from :func:`assign_ids`.
+
+    Those ids are dense and follow order time first, so the position by
+    (order time, id) is the id itself and n is the largest id: no second
+    sort is needed, and n is one scalar aggregate.
+    """
+    total = ids.agg(F.max("id")).scalar()
+    return ids.withColumn("rn", F.col("id")).withColumn("total", total)
+
+
 def split_midpoint(ranked: DataFrame, phases: Sequence[str] = config.MIDPOINT_PHASES) -> DataFrame:
     """``phase`` = first label for rn <= floor(n / 2), else the second (an odd middle row goes second)."""
     cut = F.floor(F.col("total") / F.lit(2))

@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from etalens import config
 from etalens.functions.expressions import clip, key_normal, label_order, round_half_away
 from etalens.operators.kpis import kpi_summary
-from etalens.operators.ranking import chronological_rank, split_fraction
+from etalens.operators.ranking import rank_of_chronological_ids, split_fraction
 
 
 def score_eta_model(
     clean_ids: DataFrame,
     params: config.EtaModelParams = config.EtaModelParams(),
-    num_ranges: int | None = None,
 ) -> DataFrame:
-    """Cleaned rows with id, plus ``phase``, ``eta_model`` and ``model_error`` = actual - eta_model."""
-    ranked = chronological_rank(clean_ids, num_ranges=num_ranges)
+    """Cleaned rows with id, plus ``phase``, ``eta_model`` and ``model_error`` = actual - eta_model.
+
+    ``clean_ids`` carries the chronological ids of :func:`etalens.operators.ranking.assign_ids`.
+    """
+    ranked = rank_of_chronological_ids(clean_ids)
     phased = split_fraction(ranked, params.split_fraction)
     before = F.col("phase") == F.lit(config.FRACTION_PHASES[0])
     bias = F.when(before, F.lit(params.before_bias)).otherwise(F.lit(params.after_bias))

@@ -220,19 +220,19 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def chronological_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global position of each cleaned order by order time, ties by id, and the row count."""
     ids = tables.cleaned_with_ids(spark, data_dir).select("id", "created_at")
-    return ranking.chronological_rank(ids).select("id", "created_at", "rn", "total")
+    return ranking.rank_of_chronological_ids(ids).select("id", "created_at", "rn", "total")
 
 
 def split_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre / post label of each cleaned order, split at the chronological midpoint."""
     ids = tables.cleaned_with_ids(spark, data_dir).select("id", "created_at")
-    return ranking.split_midpoint(ranking.chronological_rank(ids)).select("id", "rn", "phase")
+    return ranking.split_midpoint(ranking.rank_of_chronological_ids(ids)).select("id", "rn", "phase")
 
 
 def split_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before / after label of each cleaned order by a 60/40 chronological split."""
     ids = tables.cleaned_with_ids(spark, data_dir).select("id", "created_at")
-    return ranking.split_fraction(ranking.chronological_rank(ids)).select("id", "rn", "phase")
+    return ranking.split_fraction(ranking.rank_of_chronological_ids(ids)).select("id", "rn", "phase")
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
