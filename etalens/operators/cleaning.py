@@ -123,10 +123,11 @@ def impute(kept: DataFrame, fills: DataFrame | None = None) -> DataFrame:
     """Fill missing values with the statistics of ``fills`` (by default fitted on ``kept``)."""
     fills = fill_values(kept) if fills is None else fills
     stats = fills.select(F.struct(*IMPUTED_COLUMNS).alias("s")).scalar()
-    out = kept
+    # Attached once as a column: one scalar subquery in the plan, not one per filled column.
+    out = kept.withColumn("__fills", stats)
     for c in IMPUTED_COLUMNS:
-        out = out.withColumn(c, F.coalesce(F.col(c), stats[c]))
-    return out
+        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"__fills.{c}")))
+    return out.drop("__fills")
 
 
 def fill_category(

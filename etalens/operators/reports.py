@@ -68,26 +68,30 @@ def histogram(df: DataFrame, x: str, bins: int = 60, extra: dict | None = None)
         F.when(same, raw_hi + 0.5).otherwise(raw_hi).alias("hi"),
         *extra.keys(),
     )
+    # The one-row bounds are attached once per side as a struct column, so the
+    # plan holds one scalar subquery per side rather than one per reference.
     b = bounds.select(F.struct(*bounds.columns).alias("b")).scalar()
-    lo, hi = b["lo"], b["hi"]
+    lo, hi = F.col("__b.lo"), F.col("__b.hi")
     index = F.least(F.floor((F.col(x) - lo) * F.lit(bins) / (hi - lo)), F.lit(bins - 1)).cast("int")
     counts = (
         df.filter(F.col(x).isNotNull())
+        .select(x)
+        .withColumn("__b", b)
         .select(index.alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
-    domain = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    domain = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).withColumn("__b", b)
     width = (hi - lo) / F.lit(float(bins))
     out = (
-        domain.join(F.broadcast(counts), "bin", "left")
-        .filter(lo.isNotNull())
+        domain.filter(lo.isNotNull())
+        .join(F.broadcast(counts), "bin", "left")
         .select(
             "bin",
             (lo + F.col("bin") * width).alias("bin_lo"),
             (lo + F.col("bin") * width + width).alias("bin_hi"),
             F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
-            *[b[name].alias(name) for name in extra],
+            *[F.col(f"__b.{name}").alias(name) for name in extra],
         )
     )
     return out.orderBy("bin")
@@ -142,23 +146,35 @@ def volume_by_weekday(clean: DataFrame) -> DataFrame:
 def correlation_matrix(clean: DataFrame, cols: Sequence[str] = CORRELATION_FEATURES) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` in long form ``(x, y, r)``.
 
-    Each unordered pair is computed once, in one aggregate pass, and mirrored,
-    so r(x, y) equals r(y, x) exactly.
+    Each row yields one (pair, x, y) entry per unordered pair, and a group-by
+    on the pair computes the correlations with map-side partial aggregation:
+    a few aggregate fields per pair keep the aggregation inside generated
+    code, where one wide aggregate over every pair would not.  Each pair is
+    computed once and mirrored, so r(x, y) equals r(y, x) exactly.
     """
     cols = list(cols)
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            aggs.append(pearson(F.col(a).cast("double"), F.col(cols[j]).cast("double")).alias(f"r{i}_{j}"))
-    stats = clean.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(
-                F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"r{lo}_{hi}").alias("r"))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("pair"),
+                F.col(cols[i]).cast("double").alias("a"),
+                F.col(cols[j]).cast("double").alias("b"),
             )
-    return stats.select(F.inline(F.array(*entries)))
+            for k, (i, j) in enumerate(pairs)
+        ]
+    )
+    stats = clean.select(F.inline(entries)).groupBy("pair").agg(pearson("a", "b").alias("r"))
+    index = {pair: k for k, pair in enumerate(pairs)}
+    layout = F.array(
+        *[
+            F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.lit(index[(min(i, j), max(i, j))]).alias("pair"))
+            for i, a in enumerate(cols)
+            for j, b in enumerate(cols)
+        ]
+    )
+    grid = clean.sparkSession.range(1).select(F.inline(layout))
+    return grid.join(F.broadcast(stats), "pair", "left").select("x", "y", "r")
 
 
 def top_correlations(
