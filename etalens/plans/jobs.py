@@ -353,12 +353,13 @@ def load_rider_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write the workbook's four reports as separate datasets; returns each report's name and rows read back.
 
-    The cleaned table is computed once and checkpointed to the shared folder,
-    so the four reports read it instead of re-cleaning the export four times,
-    and a lost executor recomputes from the checkpoint, not from the export.
+    The cleaned table is computed once and written to the run folder, so the
+    four reports read it instead of re-cleaning the export four times, and a
+    lost executor recomputes from the stored table, not from the export.
     """
     base = files.run_dir(spark, "export_reports")
-    clean = tables.cleaned(spark, data_dir).checkpoint(eager=True)
+    tables.cleaned(spark, data_dir).write.parquet(f"{base}/_cleaned")
+    clean = spark.read.parquet(f"{base}/_cleaned")
     outputs = {
         "KPI_Scorecard": scorecard.kpi_scorecard(scorecard.score_eta_model(ranking.clean_with_ids(clean))),
         "Hourly_MAE": reports.hourly_summary(clean),
