@@ -21,7 +21,7 @@ from etalens.functions.expressions import (
     round_half_away,
     weekday_index,
 )
-from etalens.functions.metrics import exact_median, mae, on_time, pearson, rate_pct
+from etalens.functions.metrics import breach, exact_median, mae, on_time, pearson, rate_pct
 
 CORRELATION_FEATURES = (
     "actual_duration_mins",
@@ -257,6 +257,39 @@ def load_band_stats(clean: DataFrame) -> DataFrame:
     )
 
 
+def value_band_stats(clean: DataFrame) -> DataFrame:
+    """Delivery time and ETA accuracy per order-value band, in band order.
+
+    Shows whether larger baskets (more to prepare and carry) miss their
+    promised time more often.  Rows without a band (a zero or out-of-range
+    subtotal) are left out.  orders, mean duration, MAE, on-time and breach
+    percent, and the mean subtotal in dollars.
+    """
+    return (
+        clean.filter(F.col("order_value_band").isNotNull())
+        .groupBy("order_value_band")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.avg("actual_duration_mins").alias("avg_delivery"),
+            F.avg("abs_error").alias("mae"),
+            _on_time_pct().alias("on_time_pct"),
+            rate_pct(breach("eta_error_mins", config.BREACH_THRESHOLD_MIN)).alias("breach_pct"),
+            (F.avg("subtotal") / F.lit(100.0)).alias("avg_order_value"),
+        )
+        .select(
+            label_order("order_value_band", config.ORDER_VALUE_LABELS).alias("band_order"),
+            "order_value_band",
+            "orders",
+            "avg_delivery",
+            "mae",
+            "on_time_pct",
+            "breach_pct",
+            "avg_order_value",
+        )
+        .orderBy("band_order")
+    )
+
+
 def top_groups(df: DataFrame, col: str, k: int) -> DataFrame:
     """The ``k`` values of ``col`` with most rows (ties by value ascending, NULL last) and their counts."""
     return (

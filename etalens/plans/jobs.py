@@ -161,6 +161,10 @@ def load_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.load_band_stats(tables.cleaned(spark, data_dir))
 
 
+def value_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.value_band_stats(tables.cleaned(spark, data_dir))
+
+
 def top_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_category_stats(tables.cleaned(spark, data_dir))
 
