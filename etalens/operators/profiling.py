@@ -1,8 +1,9 @@
 """Profiling and data-quality reports.
 
-Each report is a single aggregate pass: per-column statistics are computed
-side by side in one ``agg`` and then turned into one row per column with
-``inline``, so a 16-column profile costs one scan, not sixteen.
+Each report is one aggregate pass (describe_numeric adds one for its
+quartiles): per-column statistics are computed side by side in one ``agg``
+and then turned into one row per column with ``inline``, so a 16-column
+profile costs one scan, not sixteen.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 
 from etalens.functions.expressions import minutes_between, round_half_away
 from etalens.operators.cleaning import parse_timestamps
+from etalens.operators.quantiles import exact_quantiles
 from etalens.schemas import NUMERIC_PROFILE_COLUMNS, type_name
 
+QUARTILES = (0.25, 0.5, 0.75)
+
 
 def table_profile(df: DataFrame) -> DataFrame:
     """Row count and, per column, its position, name, type and non-null count."""
@@ -39,6 +43,10 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_PROFILE_COLUMN
     """Count, mean, sample std, min, exact interpolated quartiles and max per column, 2 dp.
 
     Nulls are skipped; a column with fewer than two values has a NULL std.
+    The moments are one aggregate pass; the quartiles come from
+    :func:`etalens.operators.quantiles.exact_quantiles`, which never gathers a
+    column's distinct values in one task (an id-like column such as store_id
+    has as many as there are stores).
     """
     aggs = []
     for i, c in enumerate(cols):
@@ -48,13 +56,11 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_PROFILE_COLUMN
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     stats = df.agg(*aggs)
     entries = []
     for i, c in enumerate(cols):
-        q = F.col(f"q{i}")
         entries.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -62,13 +68,24 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_PROFILE_COLUMN
                 round_half_away(F.col(f"mean{i}"), 2).alias("mean"),
                 round_half_away(F.col(f"std{i}"), 2).alias("std"),
                 round_half_away(F.col(f"min{i}"), 2).alias("min"),
-                round_half_away(q.getItem(0), 2).alias("p25"),
-                round_half_away(q.getItem(1), 2).alias("p50"),
-                round_half_away(q.getItem(2), 2).alias("p75"),
                 round_half_away(F.col(f"max{i}"), 2).alias("max"),
             )
         )
-    return stats.select(F.inline(F.array(*entries)))
+    moments = stats.select(F.inline(F.array(*entries)))
+    quartiles = (
+        exact_quantiles(df, cols, QUARTILES)
+        .groupBy("column_name")
+        .agg(*[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(name) for p, name in zip(QUARTILES, ("p25", "p50", "p75"))])
+    )
+    return moments.join(F.broadcast(quartiles), "column_name", "left").select(
+        "column_name",
+        "count",
+        "mean",
+        "std",
+        "min",
+        *[round_half_away(F.col(n), 2).alias(n) for n in ("p25", "p50", "p75")],
+        "max",
+    )
 
 
 def _missing_counts(df: DataFrame) -> DataFrame:
