@@ -75,6 +75,11 @@ UTILIZATION_LABELS = (
     "100%+  (Overloaded)",
 )
 
+# A store is an SLA outlier when it has at least this many orders and its
+# breach rate lies this many binomial standard errors above its market's.
+SLA_OUTLIER_MIN_ORDERS = 20
+SLA_OUTLIER_MIN_Z = 3.0
+
 # Order channel names by protocol code; other codes are "Unknown".
 PROTOCOL_NAMES = {
     1: "Direct App",

@@ -171,6 +171,82 @@ def kpi_by_utilization(wh: DataFrame) -> DataFrame:
     )
 
 
+def kpi_by_market_hour(wh: DataFrame) -> DataFrame:
+    """KPIs per (market, stored hour of day): where and when congestion hurts accuracy.
+
+    NULL market and NULL hour are groups of their own; markets ascending,
+    hours ascending, NULLs last.
+    """
+    return (
+        wh.groupBy("market_id", "hour_of_day")
+        .agg(
+            _orders(),
+            _avg_actual(),
+            _mae(),
+            _flag_pct("is_on_time", "on_time_pct"),
+            _flag_pct("is_eta_breach", "breach_pct"),
+            _util_pct(),
+        )
+        .orderBy(F.col("market_id").asc_nulls_last(), F.col("hour_of_day").asc_nulls_last())
+    )
+
+
+def store_sla_outliers(
+    wh: DataFrame,
+    min_orders: int = config.SLA_OUTLIER_MIN_ORDERS,
+    min_z: float = config.SLA_OUTLIER_MIN_Z,
+) -> DataFrame:
+    """Stores whose ETA breach rate is far above their market's, with enough orders to matter.
+
+    A store is judged within each market it serves, against the breach rate
+    of every order in that market (NULL market a market of its own; orders
+    without a store count toward the market only).  "Far above" is a
+    binomial z-score: (store rate - market rate) / sqrt(p (1 - p) / n) of at
+    least ``min_z``, for stores with at least ``min_orders`` orders.  Rates
+    are percent; rates, excess and z are rounded to 2 dp after the test.
+    Worst first.
+
+    The rows are reduced once to one row per (market, store); market totals
+    are summed from those, so only store-level partials ever shuffle and no
+    task holds a whole market.
+    """
+    flag = F.when(F.col("is_eta_breach"), F.lit(1)).otherwise(F.lit(0))
+    per_store = wh.groupBy("market_id", "store_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(flag).alias("breaches")
+    )
+    per_market = per_store.groupBy(F.col("market_id").alias("m_market")).agg(
+        (F.sum("breaches") / F.sum("orders")).alias("market_rate")
+    )
+    store_rate = F.col("breaches") / F.col("orders")
+    # A market where every order (or none) breached has no spread to exceed.
+    # Rows without a store get no score here rather than a filter before the
+    # join, so that both sides read the one store-level shuffle.
+    spread = F.col("market_rate") * (F.lit(1.0) - F.col("market_rate"))
+    z = F.when(
+        F.col("store_id").isNotNull() & (spread > F.lit(0.0)),
+        (store_rate - F.col("market_rate")) / F.sqrt(spread / F.col("orders")),
+    )
+    return (
+        per_store.filter(F.col("orders") >= F.lit(min_orders))
+        .join(per_market, F.col("market_id").eqNullSafe(F.col("m_market")))
+        .withColumn("z", z)
+        .filter(F.col("z") >= F.lit(min_z))
+        .select(
+            "market_id",
+            "store_id",
+            "orders",
+            "breaches",
+            _r2(store_rate * F.lit(100.0)).alias("breach_pct"),
+            _r2(F.col("market_rate") * F.lit(100.0)).alias("market_breach_pct"),
+            _r2((store_rate - F.col("market_rate")) * F.lit(100.0)).alias("excess_pct"),
+            _r2(F.col("z")).alias("z_score"),
+            F.col("z").alias("__z"),
+        )
+        .orderBy(F.col("__z").desc(), F.col("market_id").asc_nulls_last(), F.col("store_id"))
+        .drop("__z")
+    )
+
+
 def kpi_by_weekday(wh: DataFrame) -> DataFrame:
     """KPIs per stored weekday text, Monday..Saturday first, then other values by text."""
     return (

@@ -323,6 +323,14 @@ def kpi_by_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_by_utilization(tables.warehouse_rows(spark, data_dir))
 
 
+def kpi_by_market_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.kpi_by_market_hour(tables.warehouse_rows(spark, data_dir))
+
+
+def store_sla_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.store_sla_outliers(tables.warehouse_rows(spark, data_dir))
+
+
 def kpi_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_by_weekday(tables.warehouse_rows(spark, data_dir))
 
