@@ -198,7 +198,7 @@ def store_sla_outliers(
 ) -> DataFrame:
     """Stores whose ETA breach rate is far above their market's, with enough orders to matter.
 
-    A store is judged within each market it serves, against the breach rate
+    A store is compared within each market it serves, against the breach rate
     of every order in that market (NULL market a market of its own; orders
     without a store count toward the market only).  "Far above" is a
     binomial z-score: (store rate - market rate) / sqrt(p (1 - p) / n) of at

@@ -29,7 +29,7 @@ def _rows():
     rows += [(None, 21, False) for _ in range(100)]
     # Every order in market 3 breached: no spread, so no outlier.
     rows += [(3, 30, True) for _ in range(50)]
-    # Store 10 also serves market 4, where it is judged on its own orders there.
+    # Store 10 also serves market 4, where it is compared on its own orders there.
     rows += [(4, 10, False) for _ in range(30)] + [(4, 40, i < 10) for i in range(100)]
     return rows
 
