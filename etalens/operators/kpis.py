@@ -191,6 +191,26 @@ def kpi_by_market_hour(wh: DataFrame) -> DataFrame:
     )
 
 
+def category_hour_breach(wh: DataFrame) -> DataFrame:
+    """Breach and on-time rates and MAE per (store category, stored hour): which kitchens slip at which hours.
+
+    Category is the exact stored text; NULL category and NULL hour are groups
+    of their own.  Categories ascending, hours ascending, NULLs last.
+    """
+    return (
+        wh.groupBy("store_primary_category", "hour_of_day")
+        .agg(
+            _orders(),
+            _flag_pct("is_eta_breach", "breach_pct"),
+            _flag_pct("is_on_time", "on_time_pct"),
+            _mae(),
+        )
+        .orderBy(
+            F.col("store_primary_category").asc_nulls_last(), F.col("hour_of_day").asc_nulls_last()
+        )
+    )
+
+
 def store_sla_outliers(
     wh: DataFrame,
     min_orders: int = config.SLA_OUTLIER_MIN_ORDERS,

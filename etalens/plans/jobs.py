@@ -327,6 +327,10 @@ def kpi_by_market_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_by_market_hour(tables.warehouse_rows(spark, data_dir))
 
 
+def category_hour_breach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.category_hour_breach(tables.warehouse_rows(spark, data_dir))
+
+
 def store_sla_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.store_sla_outliers(tables.warehouse_rows(spark, data_dir))
 
