@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from etalens.llm.arrow import with_arrow_columns
 from etalens.llm.components import connected_components
 from etalens.llm.counting import summed_vector
+from etalens.llm.packets import packet_schema, packets, unpacked
 from etalens.llm.storage import stored
 from etalens.llm.words import hash_runs, hash_words
 
@@ -55,43 +56,47 @@ def _must_share(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * size // 100)
 
 
-def _unique_shingles(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id`` and how many of its sampled n-grams no other row has."""
+def _sampled(shingles: np.ndarray) -> np.ndarray:
+    return shingles[shingles < np.uint64(1 << 62)]
+
+
+def _shared_shingles(docs: DataFrame, n: int) -> DataFrame:
+    """``doc_id`` and how many of its sampled n-grams other rows have too, where there are any.
+
+    N-grams travel in bulk: each task deals its own out by hash, and each part answers with the
+    owners of those that came more than once.  One that several rows of a batch have is sent once.
+    """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).fill_null(_NOBODY).to_numpy()
-            sets = [s[s < np.uint64(1 << 62)] for s in shingle_sets(batch.column(1), n)]
+            sets = [_sampled(s) for s in shingle_sets(batch.column(1), n)]
             owner = np.repeat(ids, [len(s) for s in sets])
-            shingles, at, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_index=True, return_counts=True)
-            owner = np.where(times == 1, owner[at], _NOBODY)
-            part = ((shingles >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            bounds = np.searchsorted(part[order], np.arange(parts + 1))
-            shingles, owner = shingles[order].astype(np.uint32), owner[order]
-            filled = [k for k in range(parts) if bounds[k] < bounds[k + 1]]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(filled, pa.int32()),
-                    pa.array([shingles[bounds[k] : bounds[k + 1]].tobytes() for k in filled], pa.binary()),
-                    pa.array([owner[bounds[k] : bounds[k + 1]].tobytes() for k in filled], pa.binary()),
-                ],
-                ["part", "shingles", "owners"],
+            shingles, at, back, times = np.unique(
+                np.concatenate([np.zeros(0, np.uint64), *sets]), return_index=True, return_inverse=True, return_counts=True
             )
+            here = owner[times[back] > 1]
+            keys = np.concatenate([shingles, np.zeros(len(here), np.uint64)])
+            owners = np.concatenate([np.where(times == 1, owner[at], _NOBODY), here])
+            part = np.concatenate([(shingles >> np.uint64(20)) % np.uint64(parts), here.view(np.uint64) % np.uint64(parts)])
+            yield from packets(part.astype(np.int32), keys, owners)
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, owner = unpacked(batches, np.uint64, np.int64)
+        _, back, times = np.unique(key, return_inverse=True, return_counts=True)
+        ids, count = np.unique(owner[((times[back] > 1) | (key == 0)) & (owner != _NOBODY)], return_counts=True)
+        yield from packets((ids.view(np.uint64) % np.uint64(parts)).astype(np.int32), ids, count)
 
-    def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for frame in frames:
-            for part, shingles, owner in frame.itertuples(index=False):
-                keys.append(np.frombuffer(shingles, np.uint32) | np.uint64(part << 32))
-                owners.append(np.frombuffer(owner, np.int64))
-        _, at, times = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-        ids, unique = np.unique(np.concatenate(owners)[at[times == 1]], return_counts=True)
-        yield pd.DataFrame({"doc_id": ids, "n_unique": unique})
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, counts = unpacked(batches, np.int64, np.int64)
+        found, back = np.unique(ids, return_inverse=True)
+        total = np.bincount(back, counts, len(found)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total)], ["doc_id", "n_shared"])
 
-    dealt = docs.mapInArrow(deal, "part int, shingles binary, owners binary").repartition(parts, "part")
-    return dealt.mapInPandas(count, "doc_id bigint, n_unique bigint").groupBy("doc_id").agg(F.sum("n_unique").alias("n_unique"))
+    packed = packet_schema(2)
+    dealt = docs.mapInArrow(deal, packed).repartition(parts, "part").mapInArrow(answer, packed)
+    return dealt.repartition(parts, "part").mapInArrow(add, "doc_id bigint, n_shared bigint")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -217,14 +222,16 @@ def jaccard_components(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFr
 
     def describe(columns: list[pa.Array]) -> list:
         sets = shingle_sets(columns[0], n)
-        return [[len(s) for s in sets], [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]]
+        prints = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
+        return [[len(s) for s in sets], [len(_sampled(s)) for s in sets], prints]
 
-    described = stored(with_arrow_columns(texts, ["text"], "n_shingles bigint, print binary", describe, ["doc_id"]), "set-prints")
-    alike = described.filter("n_shingles > 0").groupBy("print", "n_shingles").agg(F.min("doc_id").alias("node"))
+    made = "n_shingles bigint, n_sampled bigint, print binary"
+    described = stored(with_arrow_columns(texts, ["text"], made, describe, ["doc_id"]), "set-prints")
+    alike = described.filter("n_shingles > 0").groupBy("print", "n_shingles", "n_sampled").agg(F.min("doc_id").alias("node"))
     alike = stored(alike, "distinct-sets")
     spare = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
-    able = alike.join(_unique_shingles(texts, n).withColumnRenamed("doc_id", "node"), "node", "left").filter(
-        F.coalesce("n_unique", F.lit(0)) <= spare
+    able = alike.join(_shared_shingles(texts, n).withColumnRenamed("doc_id", "node"), "node", "left").filter(
+        F.col("n_sampled") - F.coalesce("n_shared", F.lit(0)) <= spare
     )
     chosen = texts.join(able.select(F.col("node").alias("doc_id")).distinct(), "doc_id").withColumnRenamed("doc_id", "node")
     sets = stored(

@@ -57,7 +57,9 @@ class WordTokenizer:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
-        encoded = [x.ids for x in self.encoder.encode_batch_fast(parts, add_special_tokens=False)]
+        encoded: list[list[int]] = []
+        for k in range(0, len(parts), 10_000):
+            encoded += [x.ids for x in self.encoder.encode_batch_fast(parts[k : k + 10_000], add_special_tokens=False)]
         size = np.fromiter(map(len, encoded), np.int64, len(encoded))
         flat = np.fromiter((k for ids in encoded for k in ids), np.uint32, int(size.sum()))
         first = len(self.ids) + np.cumsum(size) - size
@@ -71,7 +73,7 @@ class WordTokenizer:
     def __call__(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each row."""
         data, offsets = text_bytes(column)
-        for a, b in row_blocks(offsets, 1 << 22):
+        for a, b in row_blocks(offsets, 1 << 21):
             block, rows = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
             cuts = np.zeros(len(block), dtype=bool)
             cuts[1:] = _ASCII_LETTER[block[:-1]] & _MARK[block[1:]]

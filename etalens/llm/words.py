@@ -107,16 +107,20 @@ def hash_spans(block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all rows in order, and the offset of each row's first word."""
+def hash_words(column: pa.Array, ending: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all rows in order, and the offset of each row's first word.
+
+    With ``ending``, a second row of hashes covers only that many last bytes of each word.
+    """
     data, offsets = text_bytes(column)
-    hashes, counts = [np.zeros(0, np.uint64)], np.zeros(len(column) + 1, np.int64)
+    hashes, counts = [np.zeros((2, 0) if ending else 0, np.uint64)], np.zeros(len(column) + 1, np.int64)
     for first, last in row_blocks(offsets):
         block, rows = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         starts, ends = word_spans(block, rows)
-        hashes.append(hash_spans(block, starts, ends))
+        froms = np.stack([starts, np.maximum(ends - ending, starts)]) if ending else starts
+        hashes.append(hash_spans(block, froms, ends))
         counts[first + 1 : last + 1] = np.diff(np.searchsorted(starts, rows))
-    return np.concatenate(hashes), np.cumsum(counts)
+    return np.concatenate(hashes, axis=-1), np.cumsum(counts)
 
 
 def hash_runs(words: np.ndarray, n: int) -> np.ndarray:
