@@ -13,6 +13,7 @@ from etalens.llm.main_text import extract_main_text
 from etalens.llm.packing import pack_documents
 from etalens.llm.pseudonyms import pseudonym_key, pseudonymize
 from etalens.llm.quality_rules import judge_quality
+from etalens.llm.repeated_spans import remove_repeats
 from etalens.llm.web_archive import read_captures, write_archives
 from etalens.sources.files import read_table, run_dir
 
@@ -77,3 +78,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document under a class-based model of those not held out."""
     return score_texts(read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(7, 2)))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that stand elsewhere too."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), least=400)

@@ -35,8 +35,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-#: A value for each byte, the same for A-Z as for a-z.
-_FOLDED = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+#: A value for each byte; in the second table it is the same for A-Z as for a-z.
+_EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _FOLDED[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
@@ -99,12 +100,21 @@ def word_spans(
     return np.flatnonzero(solid & ~before), np.flatnonzero(solid & ~after) + 1
 
 
+class SpanHasher:
+    """Hashes of any spans of a block, the same wherever their bytes stand."""
+
+    def __init__(self, block: np.ndarray, fold_case: bool = False) -> None:
+        up, self.down = _POWERS.upto(len(block))
+        self.sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum((_FOLDED if fold_case else _EXACT)[block] * up[: len(block)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
 def hash_spans(block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span of a block, the same wherever its bytes stand (A-Z as a-z)."""
-    up, down = _POWERS.upto(len(block))
-    sums = np.zeros(len(block) + 1, np.uint64)
-    np.cumsum(_FOLDED[block] * up[: len(block)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """A hash of each span of a block, with A-Z taken as a-z."""
+    return SpanHasher(block, fold_case=True)(starts, ends)
 
 
 def hash_words(column: pa.Array, ending: int = 0) -> tuple[np.ndarray, np.ndarray]:
