@@ -25,16 +25,19 @@ from etalens.llm.words import SpanHasher, row_blocks, text_bytes
 
 GRAM = 32
 #: Bytes of spans that are indexed at once; a larger group of one anchor stands alone.
-INDEX_BYTES = 1 << 21
+INDEX_BYTES = 1 << 20
 
 _LOW = (1 << 24) - 1
 
 
 def anchored_spans(block: np.ndarray, rows: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """Row, first byte, end and anchor hash of the spans whose strings of ``least`` bytes share an anchor."""
+    """Row, first byte, end, number of anchors and anchor hash of the spans whose strings share an anchor.
+
+    Where a text repeats itself, neighbouring spans have equal anchors and are one span.
+    """
     count, width = len(block) - least + 1, least - GRAM + 1
     if count <= 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
     at = np.arange(len(block) - GRAM + 1)
     grams = SpanHasher(block)(at, at + GRAM)
     # of equal k-grams in a string the last is the anchor
@@ -48,10 +51,13 @@ def anchored_spans(block: np.ndarray, rows: np.ndarray, least: int) -> tuple[np.
     inside = start + least <= rows[row + 1]
     start, anchor, row = start[inside], anchor[inside], row[inside]
     if not len(start):
-        return row, start, start, grams[:0]
-    new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])]))
+        return row, start, start, start, grams[:0]
+    moved = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])])
+    gram = grams[anchor]
+    new = np.flatnonzero(np.concatenate([[True], (gram[1:] != gram[:-1]) | (row[1:] != row[:-1])]))
     last = np.append(new[1:], len(start)) - 1
-    return row[new], start[new] - rows[row[new]], start[last] + least - rows[row[new]], grams[anchor[new]]
+    begin = rows[row[new]]
+    return row[new], start[new] - begin, start[last] + least - begin, np.add.reduceat(moved.astype(np.int64), new), gram[new]
 
 
 def _shared_spans(docs: DataFrame, least: int) -> DataFrame:
@@ -68,22 +74,22 @@ def _shared_spans(docs: DataFrame, least: int) -> DataFrame:
                 found.append((row + a, *span))
             if not found:
                 continue
-            row, start, end, anchor = (np.concatenate(x) for x in zip(*found))
+            row, start, end, times, anchor = (np.concatenate(x) for x in zip(*found))
             prints = np.zeros(len(ids), np.uint64)
             for k in np.unique(row):
                 prints[k] = int.from_bytes(hashlib.blake2b(data[offsets[k] : offsets[k + 1]], digest_size=8).digest(), "little")
             part = ((anchor >> np.uint64(20)) % np.uint64(parts)).astype(np.int32)
-            yield from packets(part, anchor, prints[row], ids[row], start, end)
+            yield from packets(part, anchor, prints[row], ids[row], start, end, times)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, text, doc, start, end = unpacked(batches, np.uint64, np.uint64, np.int64, np.int64, np.int64)
+        anchor, text, doc, start, end, within = unpacked(batches, np.uint64, np.uint64, *[np.int64] * 4)
         order = np.lexsort((doc, start, text, anchor))
-        anchor, text, doc, start, end = (x[order] for x in (anchor, text, doc, start, end))
+        anchor, text, doc, start, end, within = (x[order] for x in (anchor, text, doc, start, end, within))
         first = np.ones(len(doc), bool)
         first[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1])
-        anchor, doc, start, end = (x[first] for x in (anchor, doc, start, end))
+        anchor, doc, start, end, within = (x[first] for x in (anchor, doc, start, end, within))
         _, back, times = np.unique(anchor, return_inverse=True, return_counts=True)
-        shared = times[back] > 1
+        shared = (times[back] > 1) | (within > 1)
         part = (doc[shared].view(np.uint64) % np.uint64(parts)).astype(np.int32)
         yield from packets(part, doc[shared], anchor[shared], start[shared], end[shared])
 
@@ -95,7 +101,7 @@ def _shared_spans(docs: DataFrame, least: int) -> DataFrame:
             cells = [[x.tobytes() for x in np.split(c[order], first[1:])] for c in span]
             yield pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(c, pa.binary()) for c in cells)], ["doc_id", "anchors", "starts", "ends"])
 
-    dealt = docs.mapInArrow(deal, packet_schema(5)).repartition(parts, "part").mapInArrow(compare, packet_schema(4))
+    dealt = docs.mapInArrow(deal, packet_schema(6)).repartition(parts, "part").mapInArrow(compare, packet_schema(4))
     return dealt.repartition(parts, "part").mapInArrow(gather, "doc_id bigint, anchors binary, starts binary, ends binary")
 
 
@@ -117,9 +123,16 @@ def _repeats(texts: DataFrame, least: int) -> DataFrame:
         table = pa.Table.from_batches(rows).combine_chunks()
         anchor, doc, start = (table.column(k).to_numpy() for k in range(3))
         data, offsets = text_bytes(table.column(3).chunk(0))
-        group = np.cumsum(np.concatenate([[0], anchor[1:] != anchor[:-1]]))
+        # equal spans of an anchor are indexed once, and repeat as a whole
+        prints = SpanHasher(data)(offsets[:-1], offsets[1:]) + anchor.view(np.uint64)
+        _, one, back, times = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
+        one = np.sort(one)
         sizes = np.diff(offsets)
-        found = longest_matches(data, sizes, group, least)
+        group = np.cumsum(np.concatenate([[0], anchor[one][1:] != anchor[one][:-1]]))
+        index = np.repeat(offsets[one] - (np.cumsum(sizes[one]) - sizes[one]), sizes[one]) + np.arange(sizes[one].sum())
+        found = np.zeros(len(data), np.int64)
+        found[index] = longest_matches(data[index], sizes[one], group, least)
+        found[offsets[:-1]] = np.where(times[back] > 1, sizes, found[offsets[:-1]])
         at = np.flatnonzero(found)
         row = np.searchsorted(offsets, at, side="right") - 1
         begin = at - offsets[row] + start[row]
