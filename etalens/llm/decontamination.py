@@ -85,6 +85,9 @@ def retrieve(index: ItemIndex, words: np.ndarray, bounds: np.ndarray, threshold:
     Passages are twice as long as the longest item and overlap by half, so each item lies whole
     within one.
     """
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    if not len(index.hashes):
+        return nothing
     at = np.searchsorted(index.hashes, words)
     at[at == len(index.hashes)] = 0
     known = np.flatnonzero(index.hashes[at] == words)
@@ -96,7 +99,7 @@ def retrieve(index: ItemIndex, words: np.ndarray, bounds: np.ndarray, threshold:
     key = np.unique(np.concatenate([slot, slot - 1]) * terms + np.tile(index.term_of[at[known]], 2))
     slot, term = key // terms, key % terms
     if not len(key):
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
+        return nothing
 
     starts = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))
     widths = np.diff(np.append(starts, len(slot)))
