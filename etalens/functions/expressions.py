@@ -31,8 +31,12 @@ def round_half_away(c: str | Column, digits: int) -> Column:
 
 
 def minutes_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end``, as fractional minutes."""
-    return F.timestamp_diff("SECOND", col_(start), col_(end)) / F.lit(60.0)
+    """Whole seconds from ``start`` to ``end``, as fractional minutes.
+
+    Times without zone are subtracted as they stand, so a clock change in the session's time
+    zone alters nothing.
+    """
+    return (col_(end) - col_(start)).cast("interval second").cast("bigint") / F.lit(60.0)
 
 
 def nan_to_null(c: str | Column) -> Column:

@@ -57,7 +57,11 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     Spark's own ``corr`` would divide by zero.
     """
     x, y = col_(x), col_(y)
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    both = x.isNotNull() & y.isNotNull()
+    # rounding leaves a constant column a tiny variance, so its range decides
+    varied = [F.min(F.when(both, c)) < F.max(F.when(both, c)) for c in (x, y)]
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.when(varied[0] & varied[1], r)
 
 
 def exact_median(c: str | Column) -> Column:

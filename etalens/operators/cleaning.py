@@ -25,9 +25,9 @@ from etalens.operators import features
 from etalens.schemas import CLEAN_COLUMNS, COURIER_COLUMNS, DOUBLE_COLUMNS, DRIVE_COLUMN, TIME_COLUMNS
 
 # Text form of an order or delivery time in the export.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # The same, also accepting a 'T' between date and time.
-TIME_PATTERN_T = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+TIME_PATTERN_T = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 MEDIAN_FILL_COLUMNS = COURIER_COLUMNS + (DRIVE_COLUMN,)
 MODE_FILL_COLUMNS = ("market_id", "order_protocol")

@@ -90,7 +90,8 @@ def assign_ids(clean: DataFrame, num_ranges: int | None = None) -> DataFrame:
     Identical rows take consecutive ids.  The result does not depend on how
     the input is partitioned.
     """
-    order = ["created_at"] + list(RAW_COLUMNS)
+    # a filled drive time can equal a genuine one; the estimate then still tells the rows apart
+    order = ["created_at", *RAW_COLUMNS, *(c for c in ["estimated_total_mins"] if c in clean.columns)]
     out = global_row_number(clean, order, name="id", num_ranges=num_ranges)
     cols = [c for c in clean.columns]
     return out.select("id", *cols)

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 # How times are written to and read from CSV; microseconds are kept.
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_TIME_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# How a missing value is written, so that an empty text stays a text.
+CSV_NULL = "\\N"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,6 +65,7 @@ def csv_sink(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("nullValue", CSV_NULL)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -76,6 +79,7 @@ def read_csv_dataset(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", CSV_NULL)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -77,7 +77,8 @@ def jdbc_read(spark: SparkSession, url: str, table: str = "rider_data", properti
     """Read a table loaded by :func:`jdbc_replace_load`, cast back to the cleaned schema."""
     props = dict(credentials_from_env())
     props.update(properties or {})
-    df = spark.read.jdbc(url, table, properties=props)
+    # times have no zone: read as timestamps they would shift between the session's and the JVM's
+    df = spark.read.option("preferTimestampNTZ", True).jdbc(url, table, properties=props)
     lower = {c.lower(): c for c in df.columns}
     return df.select(
         *[F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields]

@@ -80,3 +80,31 @@ def test_clean_csv_round_trip_keeps_values(spark, table_dir):
 
     direct = tables.cleaned(spark, table_dir)
     assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    """An hour is skipped in New York that night; the times have no zone."""
+    from etalens.functions.expressions import minutes_between
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        times = spark.sql("SELECT TIMESTAMP_NTZ'2015-03-08 01:45:00' AS a, TIMESTAMP_NTZ'2015-03-08 03:15:00' AS b")
+        assert times.select(minutes_between("a", "b")).first()[0] == 90
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_constant_column_has_no_correlation(spark):
+    from etalens.functions.metrics import pearson
+
+    rows = spark.range(0, 1000, 1, 7).selectExpr("5 / 10.001D AS a", "CAST(id AS DOUBLE) AS b")
+    assert rows.select(pearson("a", "b"), pearson("a", "a")).first() == (None, None)
+
+
+def test_empty_text_survives_the_csv_round_trip(spark, table_dir):
+    from etalens.sources.files import csv_sink, read_csv_dataset
+
+    rows = spark.createDataFrame([(1, ""), (2, None), (3, "NA")], "k int, v string")
+    csv_sink(rows, f"{table_dir}/out")
+    assert sorted(map(tuple, read_csv_dataset(spark, f"{table_dir}/out", rows.schema).collect())) == [(1, ""), (2, None), (3, "NA")]
