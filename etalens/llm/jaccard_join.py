@@ -36,6 +36,8 @@ from etalens.llm.words import hash_runs, hash_words
 FREQUENCY_BITS = 22
 #: Bytes of n-gram sets that are compared in one block.
 BLOCK_BYTES = 1 << 23
+#: Tasks that a single candidate group is dealt over before its number of blocks is known.
+SALTS = 64
 
 _NOBODY = np.iinfo(np.int64).min
 
@@ -249,15 +251,22 @@ def jaccard_components(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFr
 
 
 def _verified_links(grouped: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between the sets of each candidate group ``root``."""
+    """Links ``a``, ``b`` between the sets of each candidate group ``root``.
+
+    The sets of one group meet its number of blocks by a salted key.  The explicit repartitioning
+    keeps Spark from leaving all cells of a group in the task of its root.
+    """
+    salted = grouped.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)))
     weight = grouped.groupBy("root").agg(F.ceil(F.sum(F.length("shingles")) / BLOCK_BYTES).alias("blocks"))
+    weight = weight.filter("blocks > 1")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))
-    cells = grouped.join(weight, "root").withColumn("block", block).withColumn("other", F.explode(others))
+    weight = weight.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
+    cells = salted.join(weight, ["root", "salt"], "left").fillna(1, ["blocks"]).withColumn("block", block).withColumn("other", F.explode(others))
     cells = cells.select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "shingles")
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         a, b = linked_sets(group["node"].to_numpy(), [np.frombuffer(x, np.uint64) for x in group["shingles"]], percent)
         return pd.DataFrame({"a": a, "b": b})
 
-    return cells.groupBy("root", "i", "j").applyInPandas(verify, "a bigint, b bigint")
+    return cells.repartition("root", "i", "j").groupBy("root", "i", "j").applyInPandas(verify, "a bigint, b bigint")

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from etalens.llm import class_model, decontamination, language_id, packing, pseudonyms, quality_rules, web_archive
+from etalens.llm import class_model, decontamination, jaccard_join, language_id, packing, pseudonyms, quality_rules, web_archive
 from etalens.llm.jaccard_join import jaccard_components
 from etalens.llm.main_text import main_text
 from etalens.llm.repeated_spans import remove_repeats
@@ -62,6 +62,14 @@ def test_similar_documents_match_all_pairs(docs, none, rows):
     assert jaccard_components(none).count() == 0
 
 
+def test_a_chain_of_near_copies_stays_whole_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 4000)
+    chain = [(k, " ".join(f"w{j}" for j in range(5 * k, 5 * k + 200))) for k in range(40)]
+    far = [(100 + k, " ".join(f"x{k}y{j}" for j in range(50))) for k in range(5)]
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_components(spark.createDataFrame(chain + far, "doc_id bigint, text string")).collect()}
+    assert got == {**{k: 0 for k, _ in chain}, **{k: k for k, _ in far}}
+
+
 def test_repeats_match_all_strings(docs, none, rows):
     least, data = 50, {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(x[k : k + least] for x in data.values() for k in range(len(x) - least + 1))
