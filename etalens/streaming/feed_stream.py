@@ -17,10 +17,9 @@ rows: nothing is dropped for lateness.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from etalens.schemas import FEED_LINES_SCHEMA, FEED_ORDER_SCHEMA, QUARANTINE_SCHEMA
+from etalens.schemas import FEED_LINES_SCHEMA
 from etalens.sources import feed
 
 BATCHES = "batches"
@@ -67,19 +66,11 @@ def run_until_done(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _batches(spark: SparkSession, output_dir: str, status: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/{BATCHES}").filter(F.col("status") == F.lit(status))
-
-
 def ingested_orders(spark: SparkSession, output_dir: str) -> DataFrame:
     """The typed order rows ingested so far, over all batches."""
-    return _batches(spark, output_dir, feed.STATUS_GOOD).select(
-        *[F.col(f.name).cast(f.dataType) for f in FEED_ORDER_SCHEMA.fields]
-    )
+    return feed.read_good(spark, f"{output_dir}/{BATCHES}")
 
 
 def quarantined_records(spark: SparkSession, output_dir: str) -> DataFrame:
     """The records quarantined so far, with file, first line, reason and text."""
-    return _batches(spark, output_dir, feed.STATUS_QUARANTINE).select(
-        *[F.col(f.name).cast(f.dataType) for f in QUARANTINE_SCHEMA.fields]
-    )
+    return feed.read_quarantine(spark, f"{output_dir}/{BATCHES}")
