@@ -354,9 +354,9 @@ def kpi_top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rider_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the database table rider_data with the cleaned rows; returns the table read back.
 
-    The database is named by the session setting ``spark.etalens.rider_data.url``
-    (an embedded in-process database when unset); user and password come
-    from the environment, never from the URL.
+    The database is named by the session setting ``spark.etalens.rider_data.url``,
+    which has to be set; user and password come from the environment, never
+    from the URL.
     """
     url, props = jdbc.target(spark)
     jdbc.jdbc_replace_load(tables.cleaned(spark, data_dir), url, "rider_data", properties=props)

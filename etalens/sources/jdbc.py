@@ -14,20 +14,17 @@ from pyspark.sql import functions as F
 from etalens.schemas import CLEAN_SCHEMA
 
 
-# Session setting naming the database that receives the cleaned rows.
+# Session settings naming the database that receives the cleaned rows, and its driver class if the URL does not tell.
 URL_SETTING = "spark.etalens.rider_data.url"
-# Without that setting: an embedded in-memory database inside this process,
-# seen by nobody else (used for local runs and tests; it opens no port).
-EMBEDDED_URL = "jdbc:derby:memory:etalens;create=true"
-EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+DRIVER_SETTING = "spark.etalens.rider_data.driver"
 
 
 def target(spark: SparkSession) -> tuple[str, dict[str, str]]:
-    """The JDBC URL and extra properties of the rider database for this session."""
-    url = spark.conf.get(URL_SETTING, None)
-    if url:
-        return url, {}
-    return EMBEDDED_URL, {"driver": EMBEDDED_DRIVER}
+    """The JDBC URL and extra properties of the rider database for this session; an error if no URL is set."""
+    url, driver = spark.conf.get(URL_SETTING, None), spark.conf.get(DRIVER_SETTING, None)
+    if not url:
+        raise ValueError(f"set {URL_SETTING} to the JDBC URL of the database to load")
+    return url, {"driver": driver} if driver else {}
 
 
 def credentials_from_env(user_var: str = "DB_USER", password_var: str = "DB_PASSWORD") -> dict[str, str]:
@@ -73,12 +70,31 @@ def jdbc_replace_load(
     )
 
 
-def jdbc_read(spark: SparkSession, url: str, table: str = "rider_data", properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a table loaded by :func:`jdbc_replace_load`, cast back to the cleaned schema."""
-    props = dict(credentials_from_env())
-    props.update(properties or {})
+def jdbc_read(
+    spark: SparkSession,
+    url: str,
+    table: str = "rider_data",
+    properties: dict[str, str] | None = None,
+    num_partitions: int = 8,
+) -> DataFrame:
+    """Read a table loaded by :func:`jdbc_replace_load`, cast back to the cleaned schema.
+
+    ``num_partitions`` connections each read a range of store ids; rows
+    without one come with the first range.
+    """
     # times have no zone: read as timestamps they would shift between the session's and the JVM's
-    df = spark.read.option("preferTimestampNTZ", True).jdbc(url, table, properties=props)
+    known = {**credentials_from_env(), **(properties or {}), "url": url, "preferTimestampNTZ": True}
+    store = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier("store_id")
+    low, high = (
+        spark.read.format("jdbc")
+        .options(**known, query=f"SELECT MIN({store}) AS low, MAX({store}) AS high FROM {table}")
+        .load()
+        .first()
+    )
+    ranges = {}
+    if low is not None:
+        ranges = {"partitionColumn": "store_id", "lowerBound": low, "upperBound": high + 1, "numPartitions": num_partitions}
+    df = spark.read.format("jdbc").options(**known, **ranges, dbtable=table).load()
     lower = {c.lower(): c for c in df.columns}
     return df.select(
         *[F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields]

@@ -3,10 +3,11 @@
 import bisect
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from etalens.plans import jobs, tables
-from etalens.sources import files
+from etalens.sources import files, jdbc
 
 from helpers import rows_close
 
@@ -36,9 +37,19 @@ def test_histogram_laws(spark, tiny_dir):
 
 
 def test_load_rider_data_replaces_the_table(spark, tiny_dir):
+    with pytest.raises(ValueError, match=jdbc.URL_SETTING):
+        jobs.load_rider_data(spark, tiny_dir)
+    # an in-memory database inside this process
+    spark.conf.set(jdbc.URL_SETTING, "jdbc:derby:memory:etalens_test;create=true")
+    spark.conf.set(jdbc.DRIVER_SETTING, "org.apache.derby.iapi.jdbc.AutoloadedDriver")
     clean = tables.cleaned(spark, tiny_dir)
-    jobs.load_rider_data(spark, tiny_dir)
-    again = jobs.load_rider_data(spark, tiny_dir)
+    try:
+        jobs.load_rider_data(spark, tiny_dir)
+        again = jobs.load_rider_data(spark, tiny_dir)
+    finally:
+        spark.conf.unset(jdbc.URL_SETTING)
+        spark.conf.unset(jdbc.DRIVER_SETTING)
+    assert again.rdd.getNumPartitions() == 8
     assert again.count() == clean.count()
     assert again.exceptAll(clean).count() == 0 and clean.exceptAll(again).count() == 0
 
