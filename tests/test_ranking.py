@@ -4,7 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from etalens.operators.ranking import chronological_rank, global_row_number, split_fraction
+from etalens.operators.cleaning import clean_deliveries
+from etalens.operators.ranking import assign_ids, chronological_rank, global_row_number, split_fraction
+from etalens.schemas import RAW_SCHEMA
+
+from helpers import raw_row
 
 
 def _skewed(spark, partitions):
@@ -36,3 +40,16 @@ def test_split_fraction_cut(spark):
     df = _skewed(spark, 3)
     phases = split_fraction(chronological_rank(df)).groupBy("phase").count().collect()
     assert {r.phase: r["count"] for r in phases} == {"Before Optimization": 180, "After Optimization": 120}
+
+
+def test_ids_do_not_depend_on_the_order_of_the_input(spark):
+    # the missing drive time is filled with the median, which other orders really have
+    drive = "estimated_store_to_consumer_driving_duration"
+    rows = [raw_row(), raw_row(**{drive: None}), raw_row(), raw_row(**{drive: 500.0}), raw_row(**{drive: 700.0})]
+    seen = []
+    for given in (rows, rows[::-1], rows[2:] + rows[:2]):
+        ids = assign_ids(clean_deliveries(spark.createDataFrame(given, RAW_SCHEMA).coalesce(1)), num_ranges=3)
+        seen.append(sorted(tuple(r) for r in ids.collect()))
+    assert [r[0] for r in seen[0]] == [1, 2, 3, 4, 5]
+    assert len({r[1:] for r in seen[0]}) == 4
+    assert seen[0] == seen[1] == seen[2]
