@@ -2,8 +2,8 @@
 
 Every text is measured once.  Quantile sketches of the measures are built for each language and
 source and merge into those of the language and of the whole corpus.  A text is an outlier when
-a measure lies far outside the middle half of its group, so no limit is fixed in advance and a
-source with, say, many symbols is held to its own habits.
+a measure lies beyond the tails of its group by more than chance explains in a text of its length.
+So no limit is fixed in advance, and a source with, say, many symbols is held to its own habits.
 
 Everything is built from Spark's own functions.
 """
@@ -19,8 +19,14 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-#: Measures and the spread that a group is granted even if its texts hardly differ.
-MEASURES = {"symbol_share": 0.02, "word_length": 1.0, "repeated_line_share": 0.1}
+#: Measures: what is counted, and per what.
+MEASURES = {
+    "symbol_share": ("n_symbols", "word_chars"),
+    "word_length": ("word_chars", "n_words"),
+    "repeated_line_share": ("n_dup_lines", "n_lines"),
+}
+#: Standard errors by which the count of a single text may pass a limit.
+CHANCE = 3.0
 
 
 def _repeated_words(df: DataFrame) -> DataFrame:
@@ -68,11 +74,12 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def adaptive_limits(measured: DataFrame, least_texts: int = 100, reach: float = 8.0) -> DataFrame:
+def adaptive_limits(measured: DataFrame, least_texts: int = 100, tail: float = 0.15, reach: float = 2.0) -> DataFrame:
     """Lowest and highest accepted value of each measure per language and source.
 
-    The limits lie ``reach`` times the spread of the middle half outside of it.  A group of fewer
-    than ``least_texts`` texts takes those of its language, and a small language those of all.
+    A limit lies beyond the ``tail`` quantile of its side by ``reach`` times that quantile's
+    distance from the median.  A group of fewer than ``least_texts`` texts takes the limits of its
+    language, and a small language those of all.
     """
     sketches = stored(
         measured.groupBy("lang", "source").agg(
@@ -88,30 +95,34 @@ def adaptive_limits(measured: DataFrame, least_texts: int = 100, reach: float =
     limits = sketches.join(by_language, F.col("lang").eqNullSafe(F.col("l")))
     limits = limits.withColumn("__all", sketches.agg(*merged("all")).select(F.struct("*")).scalar())
     out = []
-    for m, grant in MEASURES.items():
+    for m in MEASURES:
         sketch = F.when(F.col("n") >= least_texts, F.col(m)).when(F.col("n_lang") >= least_texts, F.col(f"{m}_lang")).otherwise(F.col("__all")[f"{m}_all"])
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        room = reach * F.greatest(high - low, F.lit(grant))
-        out += [(low - room).alias(f"{m}_from"), (high + room).alias(f"{m}_to")]
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (tail, 0.5, 1 - tail))
+        out += [(low - reach * (middle - low)).alias(f"{m}_from"), (high + reach * (high - middle)).alias(f"{m}_to")]
     return limits.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), *out)
 
 
+def _inside(measure: str) -> Column:
+    """Whether a text's count fits the limits of its group, give or take chance."""
+    count, base = map(F.col, MEASURES[measure])
+    low, high = (F.col(f"{measure}_{side}") * base for side in ("from", "to"))
+
+    def chance(expected: Column) -> Column:
+        return CHANCE * F.sqrt(F.greatest(expected, F.lit(1.0)))
+
+    return F.coalesce(count.between(low - chance(low), high + chance(high)), F.lit(True))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """The counts of every document, ``base_failed`` for texts that are too short or repeat
     themselves, and ``kept`` for those that pass and are no outliers in their language and source.
     """
-    shares = {
-        "symbol_share": F.col("n_symbols") / F.col("word_chars"),
-        "word_length": F.col("word_chars") / F.col("n_words"),
-        "repeated_line_share": F.col("n_dup_lines") / F.col("n_lines"),
-    }
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     counts = stored(measure_texts(docs).withColumn("base_failed", failed), "text-measures")
-    measured = counts.withColumns({m: F.when(F.col("n_words") > 0, shares[m]) for m in MEASURES})
+    measured = counts.withColumns({m: F.when(F.col("n_words") > 0, F.col(x) / F.col(y)) for m, (x, y) in MEASURES.items()})
     limits = adaptive_limits(measured.filter(~F.col("base_failed")))
     same = F.col("lang").eqNullSafe(F.col("__lang")) & F.col("source").eqNullSafe(F.col("__source"))
-    inside = [F.coalesce(F.col(m).between(F.col(f"{m}_from"), F.col(f"{m}_to")), F.lit(True)) for m in MEASURES]
     kept = ~F.col("base_failed")
-    for x in inside:
-        kept = kept & x
+    for m in MEASURES:
+        kept = kept & _inside(m)
     return measured.join(limits, same, "left").select(*counts.columns, kept.alias("kept"))

@@ -124,6 +124,19 @@ def test_quality_counts(docs, none):
     assert quality_rules.judge_quality(none).count() == 0
 
 
+def test_quality_limits_follow_the_habits_of_a_source(spark):
+    """Made up for the test: one source of plain prose, one that marks up every fifth or so word."""
+    def marked(seed, every):
+        words = [f"{w}{seed + k}" for k, w in enumerate(_text("aa", seed).split())]
+        return " ".join(w + "##" * (every > 0 and k % every == 0) for k, w in enumerate(words))
+
+    rows = [(k, marked(k, 0), "aa", "prose", 0) for k in range(150)]
+    rows += [(1000 + k, marked(k, 4 + k % 3), "aa", "markup", 0) for k in range(150)]
+    rows += [(2000, marked(7, 5), "aa", "prose", 0), (2001, marked(7, 1), "aa", "markup", 0)]
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [k for k, ok in kept.items() if not ok] in ([2000, 2001], [2001, 2000])
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     """The personal values are made up for the test."""
     text = "x 4111 1111 1111 1111 y 2020-02-29 a.b@mail.example.com (017) 555-7713 97.51.17.173 4111111111111112"
