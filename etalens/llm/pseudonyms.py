@@ -21,7 +21,10 @@ ROUNDS = 8
 #: Dates run over one 400-year cycle of the calendar, 189 x 773 days from this one.
 FIRST_DAY, DAY_FACTORS = "1800-01-01", (189, 773)
 
-CARD = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d])"
+#: A run of digit groups that can hold card numbers, and the ways in which these are mostly written.
+CARD_RUN = r"(?<![\d.])(?=\d(?:[ -]?\d){12})[\d -]*+"
+USUAL_CARD = r"^(?:\d+|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{4,5})$"
+CARD_DIGITS = (13, 19)
 PHONE = r"\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
 MAILBOX = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?=@[A-Za-z0-9-]+\.[A-Za-z])"
@@ -108,6 +111,51 @@ def card_pseudonym(text: Column, key: str) -> Column:
     )[0]
 
 
+def _card_parts(run: Column) -> Column:
+    """Parts of ``run`` that begin and end with a digit group and have a right check digit.
+
+    Usual ways to write a card come first, then what starts first, then what is longer.
+    """
+    def digit(k: Column) -> Column:
+        return F.substring(run, k, F.lit(1)).between("0", "9")
+
+    def parts_from(start: Column) -> Column:
+        lengths = F.sequence(F.lit(CARD_DIGITS[0]), F.lit(2 * CARD_DIGITS[1] - 1))
+        whole = F.filter(lengths, lambda n: digit(start + n - 1) & ~digit(start + n))
+        return F.transform(whole, lambda n: F.struct(start.alias("start"), (-n).alias("size"), F.substring(run, start, n).alias("text")))
+
+    def is_card(part: Column) -> Column:
+        digits = _digits(part["text"])
+        return F.length(digits).between(*CARD_DIGITS) & ~part["text"].rlike("[ -]{2}") & (luhn_sum(digits) % 10 == 0)
+
+    starts = F.filter(F.sequence(F.lit(1), F.length(run)), lambda k: digit(k) & ((k == 1) | ~digit(k - 1)))
+    cards = F.filter(F.flatten(F.transform(starts, parts_from)), is_card)
+    return F.sort_array(F.transform(cards, lambda p: F.struct((~p["text"].rlike(USUAL_CARD)).alias("unusual"), p["start"], p["size"], p["text"])))
+
+
+def cards_pseudonym(run: Column, key: str) -> Column:
+    """``run`` with its card numbers replaced, also where other numbers stand beside them."""
+    def add(chosen: Column, part: Column) -> Column:
+        def overlaps(x: Column) -> Column:
+            return (part["start"] < x["start"] - x["size"]) & (x["start"] < part["start"] - part["size"])
+
+        return F.when(F.exists(chosen, overlaps), chosen).otherwise(F.concat(chosen, F.array(part)))
+
+    def put(done: Column, part: Column) -> Column:
+        gap = F.substring(run, done["next"], part["start"] - done["next"])
+        return F.struct(
+            (part["start"] - part["size"]).alias("next"), F.concat(done["text"], gap, card_pseudonym(part["text"], key)).alias("text")
+        )
+
+    def renew(parts: Column) -> Column:
+        chosen = F.aggregate(parts, F.slice(parts, 1, 0), add)
+        in_order = F.array_sort(chosen, lambda a, b: a["start"] - b["start"])
+        start = F.struct(F.lit(1).alias("next"), F.lit("").alias("text"))
+        return F.aggregate(in_order, start, put, lambda x: F.concat(x["text"], F.substring(run, x["next"], F.length(run))))
+
+    return F.transform(F.array(_card_parts(run)), lambda parts: F.when(F.size(parts) > 0, renew(parts)).otherwise(run))[0]
+
+
 def phone_pseudonym(text: Column, key: str) -> Column:
     return F.transform(F.array(_permuted(_digits(text), 10, key, "phone")), lambda d: _in_format(d, text))[0]
 
@@ -155,7 +203,7 @@ FORMATS: tuple[tuple[str, Callable[[Column, str], Column]], ...] = (
     (PHONE, phone_pseudonym),
     (ISO_DATE, date_pseudonym("yyyy-MM-dd")),
     (SLASH_DATE, date_pseudonym("dd/MM/yyyy")),
-    (CARD, card_pseudonym),
+    (CARD_RUN, cards_pseudonym),
 )
 
 

@@ -148,6 +148,19 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert "4111111111111112" in one and "2020-02-29" not in one and "a.b@" not in one and "97.51.17.173" not in one
 
 
+def test_card_numbers_beside_other_numbers_are_replaced(spark):
+    """The card numbers are made up for the test."""
+    card, dashed, spaced = "4111111111111111", "4111-1111-1111-1111", "4111 1111 1111 1111"
+    texts = [card, f"{card} 484", f"{dashed} 12/27", f"no 7 {spaced} 97.5", f"{card} {dashed}", f"{card[:-1]}2 484", f"12  {spaced} - 3", "1" * 30]
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [r["text"] for r in pseudonyms.pseudonymize(data, "key").orderBy("doc_id").collect()]
+    new = got[0]
+    fours = [new[k : k + 4] for k in range(0, 16, 4)]
+    dashes, spaces = "-".join(fours), " ".join(fours)
+    assert new != card and got[1:] == [
+        f"{new} 484", f"{dashes} 12/27", f"no 7 {spaces} 97.5", f"{new} {dashes}", texts[5], f"12  {spaces} - 3", texts[7]]
+
+
 def test_leaked_items_are_found(spark, docs, none):
     item = "which river runs through the northern hills before it meets the wide sea near harbour town answer silver brook water"
     items = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id int, text string")
