@@ -1,13 +1,13 @@
 """Score texts with a class-based bigram model learned from the corpus.
 
 Each word belongs to one class.  A word's probability is that of its class after the class before
-it, times the word's share of its class.  Exchange clustering finds the classes: words move one by
-one to the class that raises the likelihood of the corpus' bigrams most.  The most frequent words
-move on their own, all others together with those of the same ending.
+it, times the word's share of its class.  Exchange clustering finds the classes: the most frequent
+words move one by one to the class that raises the likelihood of the corpus' bigrams most, the
+others at first together with those of the same ending.  Then every frequent word moves on its own,
+all side by side, to the class that explains its own neighbours best.
 
-Every word of the training texts is counted.  Frequent words, of which there can only be a fixed
-number, are known to every task.  The counts of all others are looked up in a shuffle by word, where
-each word's occurrences meet.
+Every word of the training texts is counted.  Frequent words are known to every task.  The counts of
+all others are looked up in a shuffle by word, where each word's occurrences meet.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,73 +25,166 @@ from etalens.llm.arrow import with_arrow_columns
 from etalens.llm.counting import summed_vector
 from etalens.llm.packets import packet_schema, packets, unpacked
 from etalens.llm.storage import stored
-from etalens.llm.words import hash_words
+from etalens.llm.words import hash_words, text_bytes
 
-#: A word is frequent if at least this share of all tokens is that word.
-FREQUENT_SHARE = 1 / (1 << 16)
-_SKETCH_BITS = 22
-#: Words that are clustered on their own, and groups of other words by ending.
+#: A word is frequent, and gets a class of its own choice, from this count on.
+FREQUENT = 10
+#: Words that are clustered one by one at first, and groups of other words by ending.
 OWN_UNITS, ENDING_UNITS = 1024, 1023
 UNITS = 1 + OWN_UNITS + ENDING_UNITS
 ENDING_BYTES = 3
 #: Taken from each word's count and left to words never seen.
 DISCOUNT = 0.5
+#: Times that all words choose their class anew, as long as the corpus gets likelier.
+SWEEPS = 3
 
 _NOBODY = np.iinfo(np.int64).min
 
 
 @dataclass
 class Vocabulary:
-    """Frequent words by hash, with their counts and units; unit 0 is the end of a text."""
+    """Frequent words by hash, with their counts and numbers.
+
+    Number 0 is the end of a text.  Frequent words follow by falling count, then all other words by
+    ending.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
-    units: np.ndarray
+    numbers: np.ndarray
 
     def look_up(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (0 if not frequent) and unit of each word."""
-        unit = 1 + OWN_UNITS + (endings % np.uint64(ENDING_UNITS)).astype(np.int64)
+        """Count (0 if not frequent) and number of each word."""
+        other = 1 + len(self.hashes) + _ending_group(endings)
         if not len(self.hashes):
-            return np.zeros(len(words), np.int64), unit
+            return np.zeros(len(words), np.int64), other
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         found = self.hashes[at] == words
-        own = self.units[at]
-        return np.where(found, self.counts[at], 0), np.where(found & (own > 0), own, unit)
+        return np.where(found, self.counts[at], 0), np.where(found, self.numbers[at], other)
 
 
-def _with_ends(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The units of all texts in a row, each text followed by its end."""
-    return np.insert(units, bounds[1:], 0)
+def _ending_group(endings: np.ndarray) -> np.ndarray:
+    return (endings % np.uint64(ENDING_UNITS)).astype(np.int64)
 
 
-def frequent_words(docs: DataFrame) -> tuple[Vocabulary, int]:
-    """The frequent words of a corpus with exact counts, and its number of tokens."""
-    shift = np.uint64(64 - _SKETCH_BITS)
+def _with_ends(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The numbers of all texts in a row, each text followed by its end."""
+    return np.insert(numbers, bounds[1:], 0)
 
-    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        words, _ = hash_words(batch.column(0))
-        total[:-1] += np.bincount((words >> shift).astype(np.int64), minlength=1 << _SKETCH_BITS)
-        total[-1] += len(words) + len(batch)
 
-    sketch = summed_vector(docs.select("text"), (1 << _SKETCH_BITS) + 1, add)
-    tokens = int(sketch[-1])
-    least = max(2, tokens * FREQUENT_SHARE)
-    able = docs.sparkSession.sparkContext.broadcast(np.packbits(sketch[:-1] >= least))
+def frequent_words(docs: DataFrame) -> tuple[Vocabulary, np.ndarray, int]:
+    """The frequent words of a corpus with exact counts, the unit of each number, and the corpus' tokens."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(able.value).astype(bool)
         for batch in batches:
-            words, _ = hash_words(batch.column(0))
-            found, times = np.unique(words[wanted[(words >> shift).astype(np.int64)]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int64))], ["word", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = sorted(((r["n"], r["word"]) for r in counted.filter(F.col("n") >= least).collect()), reverse=True)
-    counts = np.array([n for n, _ in rows], np.int64)
-    hashes = np.array([w for _, w in rows], np.int64).view(np.uint64)
-    units = np.where(np.arange(len(rows)) < OWN_UNITS, np.arange(len(rows)) + 1, 0)
+            (words, endings), _ = hash_words(batch.column(0), ENDING_BYTES)
+            found, at, times = np.unique(words, return_index=True, return_counts=True)
+            # the row without a word counts the ends of texts
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None, *found.view(np.int64).tolist()], pa.int64()), pa.array(np.append(0, _ending_group(endings[at]))),
+                 pa.array(np.append(len(batch), times).astype(np.int64))], ["word", "ending", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "word bigint, ending bigint, n bigint")
+    counted = stored(counted.groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")
+    tokens = int(counted.agg(F.sum("n")).first()[0] or 0)
+    rows = counted.filter(F.col("word").isNotNull() & (F.col("n") >= FREQUENT)).toArrow()
+    word, ending, n = (rows.column(c).to_numpy() for c in ("word", "ending", "n"))
+    falling = np.lexsort((word, -n))
+    hashes, counts, rank = word[falling].view(np.uint64), n[falling], np.arange(len(n))
+    units = np.where(rank < OWN_UNITS, 1 + rank, 1 + OWN_UNITS + ending[falling])
+    units = np.concatenate([[0], units, 1 + OWN_UNITS + np.arange(ENDING_UNITS)])
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], counts[order], units[order]), tokens
+    return Vocabulary(hashes[order], counts[order], (1 + rank)[order]), units, tokens
+
+
+def _numbered(docs: DataFrame, known: Broadcast) -> DataFrame:
+    """``line``: the numbers of each text's words and its end."""
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, len(whole), 2000):
+                (words, endings), bounds = hash_words(whole.column(0).slice(k, 2000), ENDING_BYTES)
+                line = _with_ends(known.value.look_up(words, endings)[1], bounds).astype(np.int32)
+                offsets = (4 * (bounds + np.arange(len(bounds)))).astype(np.int64)
+                cells = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(line)])
+                yield pa.RecordBatch.from_arrays([cells.cast(pa.binary())], ["line"])
+
+    return stored(docs.select("text").mapInArrow(number, "line binary"), "numbered-words")
+
+
+def _numbers(batch: pa.RecordBatch) -> np.ndarray:
+    """All numbers of a batch in a row, after the end of a text before it."""
+    return np.concatenate([[0], np.frombuffer(text_bytes(batch.column(0))[0].tobytes(), np.int32)])
+
+
+def _bigrams(lines: DataFrame, groups: np.ndarray, size: int) -> np.ndarray:
+    """How often each group of words follows each other; ``groups`` has the group of every number."""
+    shared = lines.sparkSession.sparkContext.broadcast(groups)
+
+    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        line = shared.value[_numbers(batch)]
+        total += np.bincount(line[:-1] * size + line[1:], minlength=size * size)
+
+    return summed_vector(lines, size * size, add).reshape(size, size).astype(np.float64)
+
+
+def _log_shares(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of each class' probability after each other, and of its size."""
+    classes, size = len(table), table.sum(axis=0)
+    share = (size + 1) / (size.sum() + classes)
+    moves = np.log10((table + classes * share) / (table.sum(axis=1, keepdims=True) + classes))
+    return moves, np.log10(np.maximum(size, 1))
+
+
+def _likelihood(table: np.ndarray) -> float:
+    moves, inner = _log_shares(table)
+    return float((table * (moves - inner)).sum())
+
+
+def _best_classes(lines: DataFrame, home: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class of every number after each word outside the first units chose by its own neighbours."""
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    classes = len(table)
+    shared = lines.sparkSession.sparkContext.broadcast((home, *_log_shares(table)))
+
+    def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        home = shared.value[0]
+        for batch in batches:
+            line = _numbers(batch)
+            # a text's end follows its last word, so each word has both neighbours
+            at = np.flatnonzero(line > OWN_UNITS)
+            word = line[at].astype(np.int64) * 2 * classes
+            seen, times = np.unique(np.concatenate([word + home[line[at - 1]], word + classes + home[line[at + 1]]]), return_counts=True)
+            yield from packets((seen // (2 * classes) % parts).astype(np.int32), seen, times.astype(np.int32))
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, moves, inner = shared.value
+        seen, times = unpacked(batches, np.int64, np.int32)
+        word, back = np.unique(seen // (2 * classes), return_inverse=True)
+        counts = np.bincount(back * 2 * classes + seen % (2 * classes), times, len(word) * 2 * classes).reshape(-1, 2 * classes)
+        before, after = counts[:, :classes], counts[:, classes:]
+        score = before @ moves + after @ moves.T - before.sum(axis=1, keepdims=True) * inner
+        score[:, 0] = -np.inf
+        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(score.argmax(axis=1))], ["word", "class"])
+
+    dealt = lines.mapInArrow(neighbours, packet_schema(2)).repartition(parts, "part")
+    chosen = dealt.mapInArrow(choose, "word bigint, class bigint").toArrow()
+    home = home.copy()
+    home[chosen.column("word").to_numpy()] = chosen.column("class").to_numpy()
+    return home
+
+
+def word_classes(lines: DataFrame, units: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of every number, and how often each class follows each other."""
+    home = exchange_classes(_bigrams(lines, units, UNITS), classes)[units]
+    table = _bigrams(lines, home, classes)
+    for _ in range(SWEEPS):
+        new = _best_classes(lines, home, table)
+        new_table = _bigrams(lines, new, classes)
+        if _likelihood(new_table) <= _likelihood(table):
+            break
+        home, table = new, new_table
+    return home, table
 
 
 def exchange_classes(bigrams: np.ndarray, classes: int = 64, sweeps: int = 6) -> np.ndarray:
@@ -151,28 +245,13 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", classes: int = 64)
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.col(held_out).alias("held_out"))
     training = docs.filter(~F.col("held_out"))
-    vocabulary, tokens = frequent_words(training)
+    vocabulary, units, tokens = frequent_words(training)
     context = docs.sparkSession.sparkContext
     known = context.broadcast(vocabulary)
-
-    def pairs(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        for k in range(0, len(batch), 2000):
-            (words, endings), bounds = hash_words(batch.column(0).slice(k, 2000), ENDING_BYTES)
-            line = np.concatenate([[0], _with_ends(known.value.look_up(words, endings)[1], bounds)])
-            seen, times = np.unique(line[:-1] * UNITS + line[1:], return_counts=True)
-            total[seen] += times
-
-    bigrams = summed_vector(training.select("text"), UNITS * UNITS, pairs).reshape(UNITS, UNITS).astype(np.float64)
-    home = exchange_classes(bigrams, classes)
-    member = np.zeros((UNITS, classes))
-    member[np.arange(UNITS), home] = 1
-    table = member.T @ bigrams @ member
-    size = table.sum(axis=0)
-    share = (size + 1) / (size.sum() + classes)
-    moves = np.log10((table + classes * share) / (table.sum(axis=1, keepdims=True) + classes))
-    inner = np.log10(np.maximum(size, 1))
+    home, table = word_classes(_numbered(training, known), units, classes)
+    moves, inner = _log_shares(table)
     model = context.broadcast((home, moves, inner))
-    ends = int(size[0])
+    ends = int(table[:, 0].sum())
 
     def local(columns: list[pa.Array]) -> list:
         """What a task knows by itself: class transitions and the frequent words."""
@@ -180,8 +259,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", classes: int = 64)
         out: list[list[np.ndarray]] = [[], [], [], []]
         for k in range(0, len(columns[0]), 2000):
             (words, endings), bounds = hash_words(columns[0].slice(k, 2000), ENDING_BYTES)
-            count, unit = known.value.look_up(words, endings)
-            line = home[_with_ends(unit, bounds)]
+            count, number = known.value.look_up(words, endings)
+            line = home[_with_ends(number, bounds)]
             before = np.concatenate([[0], line[:-1]])
             steps = np.concatenate([[0], np.cumsum(moves[before, line] - inner[line])])
             upto = bounds + np.arange(len(bounds))
@@ -212,7 +291,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", classes: int = 64)
     )
 
 
-def _rare_words(docs: DataFrame, known: object) -> DataFrame:
+def _rare_words(docs: DataFrame, known: Broadcast) -> DataFrame:
     """What words that are not frequent add to each text.
 
     ``word_owner`` is the doc_id.  The row of the smallest possible doc_id holds the number of

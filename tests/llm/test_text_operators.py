@@ -5,12 +5,14 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from etalens.llm import class_model, decontamination, jaccard_join, language_id, packing, pseudonyms, quality_rules, web_archive
 from etalens.llm.jaccard_join import jaccard_components
 from etalens.llm.main_text import main_text
 from etalens.llm.repeated_spans import remove_repeats
+from etalens.llm.words import hash_words
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, extra int"
 WORDS = {"aa": "the house and garden of this old town near that river with green trees".split(),
@@ -117,6 +119,26 @@ def test_scores_count_every_word(spark, docs, none, rows):
     assert class_model.score_texts(none.selectExpr("*", "false AS held_out")).count() == 0
 
 
+def test_each_frequent_word_gets_the_class_of_its_neighbours(spark):
+    """Two kinds of less frequent words have the same ending and differ only in what stands around them."""
+    def words(kind):
+        return [f"{kind}{k}word" for k in range(20)]
+
+    def text(kind, before, after):
+        return " ".join(f"{before} {w} {after}" for w in [*words(kind), *2 * [f"{kind}{k}" for k in range(550)]])
+
+    lines = spark.createDataFrame([(text("x", "red", "car"),), (text("y", "we", "home"),)] * 12, "text string")
+    vocabulary, units, _ = class_model.frequent_words(lines)
+    known = spark.sparkContext.broadcast(vocabulary)
+    home, _ = class_model.word_classes(class_model._numbered(lines, known), units, 8)
+
+    def classes(kind):
+        (hashes, endings), _ = hash_words(pa.array([" ".join(words(kind))]), class_model.ENDING_BYTES)
+        return set(home[vocabulary.look_up(hashes, endings)[1]].tolist())
+
+    assert not classes("x") & classes("y")
+
+
 def test_quality_counts(docs, none):
     got = {r["doc_id"]: r for r in quality_rules.judge_quality(docs).collect()}
     assert got[47]["n_dup_lines"] == 39 and got[47]["n_repeat_words"] == 240 and not got[47]["kept"]
