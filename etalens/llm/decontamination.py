@@ -145,13 +145,15 @@ def _impacts(index: ItemIndex, term: np.ndarray, item: np.ndarray) -> np.ndarray
 def _overlaps(item: np.ndarray, text: np.ndarray) -> tuple[float, float]:
     """Share of the question's 5-grams and of the answer's words that the text holds.
 
-    The answer is the last fifth of the item, five words at least; a shorter item is all answer.
+    The answer is the last fifth of the item, five words at least.  An item whose question has no
+    5-gram says too little in parts: the text holds all of it, word after word, or nothing.
     """
-    cut = max(0, len(item) - max(_GRAM, len(item) // 5))
-    n = min(_GRAM, max(cut, 1))
-    question = hash_runs(item[:cut], n)
+    cut = len(item) - max(_GRAM, len(item) // 5)
+    if cut < _GRAM:
+        whole = float(np.isin(hash_runs(item, len(item)), hash_runs(text, len(item))).all())
+        return whole, whole
     return (
-        float(np.isin(question, hash_runs(text, n)).mean()) if len(question) else 1.0,
+        float(np.isin(hash_runs(item[:cut], _GRAM), hash_runs(text, _GRAM)).mean()),
         float(np.isin(item[cut:], text).mean()),
     )
 
@@ -167,8 +169,8 @@ def find_leaks(
     """One row per document and benchmark item (``item_id``, ``text``) that it holds.
 
     At most ``index_items`` items are indexed at a time; a larger benchmark is searched in so
-    many blocks.  Null or empty texts, in either table, match nothing.  Items of fewer than five
-    words match only where all their words do.
+    many blocks.  Null or empty texts, in either table, match nothing.  Items of fewer than ten
+    words match only where they stand as a whole.
     """
     items = items.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(F.col("item_id").cast("bigint"), "text").distinct()
     blocks = max(1, math.ceil(items.count() / index_items))

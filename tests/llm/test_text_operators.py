@@ -193,6 +193,14 @@ def test_leaked_items_are_found(spark, docs, none):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_match_only_as_a_whole(spark):
+    items = spark.createDataFrame([(1, "silver brook runs north today"), (2, "who wrote blue harbour lights answer")], "item_id int, text string")
+    texts = ["we say silver brook runs north today again", "today north of the silver brook it runs", "Who wrote blue harbour lights answer",
+             "blue lights answer who wrote of the harbour"]
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(data, items).collect()} == {(0, 1), (2, 2)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     trap = "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nb"
     pages = spark.createDataFrame([(1, "http://a/ b", trap), (2, None, trap), (3, "u", None), (4, "u", "é")], "page_id int, url string, html string")
