@@ -14,6 +14,7 @@ from etalens.llm.packing import pack_documents
 from etalens.llm.pseudonyms import pseudonym_key, pseudonymize
 from etalens.llm.quality_rules import judge_quality
 from etalens.llm.repeated_spans import remove_repeats
+from etalens.llm.secret_scan import find_secrets, secret_digest
 from etalens.llm.web_archive import read_captures, write_archives
 from etalens.sources.files import read_table, run_dir
 
@@ -83,3 +84,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that stand elsewhere too."""
     return remove_repeats(read_table(spark, data_dir, "documents"), least=400)
+
+
+def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where."""
+    return secret_digest(find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")))
