@@ -9,6 +9,7 @@ from etalens.llm.class_model import score_texts
 from etalens.llm.decontamination import find_leaks
 from etalens.llm.jaccard_join import jaccard_components
 from etalens.llm.language_id import identify_languages, train_language_field
+from etalens.llm.lexical_search import search_documents
 from etalens.llm.main_text import extract_main_text
 from etalens.llm.packing import pack_documents
 from etalens.llm.pseudonyms import pseudonym_key, pseudonymize
@@ -89,3 +90,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many secrets of each kind every document holds, and where."""
     return secret_digest(find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def documents_like_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
