@@ -31,12 +31,13 @@ def round_half_away(c: str | Column, digits: int) -> Column:
 
 
 def minutes_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end``, as fractional minutes.
+    """Time from ``start`` to ``end`` in minutes, fractions of a second included.
 
     Times without zone are subtracted as they stand, so a clock change in the session's time
     zone alters nothing.
     """
-    return (col_(end) - col_(start)).cast("interval second").cast("bigint") / F.lit(60.0)
+    seconds = (col_(end) - col_(start)).cast("interval second").cast("decimal(20,6)")
+    return seconds.cast("double") / F.lit(60.0)
 
 
 def nan_to_null(c: str | Column) -> Column:

@@ -147,3 +147,21 @@ def to_warehouse(clean_with_ids: DataFrame) -> DataFrame:
     if "id" not in clean_with_ids.columns:
         raise ValueError("to_warehouse needs an 'id' column; see etalens.operators.ranking.assign_ids")
     return warehouse_measures(clean_with_ids)
+
+
+def recompute_stored_columns(rows: DataFrame) -> DataFrame:
+    """Warehouse rows with their ten stored columns computed anew from the raw ones, whatever they held.
+
+    A column is NULL when a value it needs is; only a missing drive estimate counts as 0.
+    """
+    return (
+        rows.transform(actual_duration, name="actual_duration_min")
+        .transform(estimated_duration, name="estimated_total_duration")
+        .transform(eta_error, "actual_duration_min", "estimated_total_duration", "eta_error_min", None)
+        .withColumn("hour_of_day", F.hour("created_at"))
+        .withColumn("day_of_week", weekday_name("created_at"))
+        .transform(weekend_flag)
+        .transform(peak_flag, name="is_peak_hour")
+        .transform(utilization_ratio)
+        .transform(sla_flags)
+    )

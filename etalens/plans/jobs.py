@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etalens.operators import accuracy, cleaning, kpis, profiling, ranking, reports, scorecard
+from etalens.operators import accuracy, cleaning, double_loads, features, kpis, profiling, ranking, reports, scorecard
 from etalens.plans import tables
-from etalens.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, WAREHOUSE_SCHEMA
-from etalens.sources import feed, files, jdbc, warehouse
+from etalens.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, LOADED_SCHEMA, RAW_COLUMNS, WAREHOUSE_SCHEMA
+from etalens.sources import feed, files, jdbc, loads, warehouse
 
 # The notebook's hourly accuracy query, run over the cleaned table's view by default.
 FACT_DELIVERIES_HOURLY_SQL = """
@@ -267,6 +267,30 @@ def build_warehouse_table(spark: SparkSession, data_dir: str, name: str = "deliv
     return warehouse.table_replace(tables.built_warehouse(spark, data_dir), name, path, WAREHOUSE_SCHEMA)
 
 
+def backfill_warehouse(spark: SparkSession, data_dir: str, name: str = "deliveries") -> DataFrame:
+    """Replace the table ``name`` with the loaded rows, their ten stored columns computed anew; returns the table."""
+    rows = features.recompute_stored_columns(tables.warehouse_rows(spark, data_dir))
+    return warehouse.table_replace(rows, name, files.run_dir(spark, "backfill_warehouse"), LOADED_SCHEMA)
+
+
+def merge_double_loads(spark: SparkSession, data_dir: str, name: str = "deliveries") -> DataFrame:
+    """Replace the table ``name`` with the loaded rows, each order once; returns the table."""
+    rows = double_loads.merge_double_loads(tables.warehouse_rows(spark, data_dir))
+    return warehouse.table_replace(rows, name, files.run_dir(spark, "merge_double_loads"), LOADED_SCHEMA)
+
+
+def feed_to_warehouse(spark: SparkSession, data_dir: str, name: str = "deliveries") -> DataFrame:
+    """Load the export files into the table ``name``, which starts as the loaded rows; returns the table.
+
+    The run folder keeps the quarantine of records that do not parse and the orders that were rejected.
+    """
+    base = files.run_dir(spark, "feed_to_warehouse")
+    warehouse.table_replace(tables.warehouse_rows(spark, data_dir), name, f"{base}/table", LOADED_SCHEMA)
+    loads.start_ledger(spark, name, f"{base}/ledger")
+    feed.write_parsed(_parsed_feed(spark, data_dir), f"{base}/feed")
+    return loads.load_orders(spark, feed.read_good(spark, f"{base}/feed"), name, f"{base}/load")
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the warehouse table's declared constraints by the rows built from the export."""
     return warehouse.constraint_violations(tables.built_warehouse(spark, data_dir))

@@ -110,6 +110,12 @@ WAREHOUSE_FIELDS = (
 WAREHOUSE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in WAREHOUSE_FIELDS])
 WAREHOUSE_COLUMNS = tuple(n for n, _ in WAREHOUSE_FIELDS)
 
+# The same columns in the order in which the loaded table stores them.
+LOADED_COLUMNS = ("id", "market_id", "store_id", "store_primary_category", "order_protocol", *TIME_COLUMNS) + tuple(
+    n for n, _ in WAREHOUSE_FIELDS[7:]
+)
+LOADED_SCHEMA = T.StructType([WAREHOUSE_SCHEMA[n] for n in LOADED_COLUMNS])
+
 # Lines of the daily export files.
 FEED_LINES_SCHEMA = T.StructType(
     [

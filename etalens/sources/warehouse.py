@@ -1,4 +1,4 @@
-"""The warehouse table "deliveries": typed replace, constraint audit, defaults and lookup layout."""
+"""The warehouse table "deliveries": replacing it whole, constraint audit, defaults and lookup layout."""
 
 from __future__ import annotations
 
@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 
 from etalens.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 
+# The longest category and weekday that the table takes, in characters.
+MAX_CATEGORY_CHARS = 100
+MAX_WEEKDAY_CHARS = 15
+
 # Declared defaults of the table for columns a source does not have at all.
 COLUMN_DEFAULTS = {
     "store_primary_category": ("Unknown", T.StringType()),
@@ -27,10 +31,23 @@ def cast_to_schema(df: DataFrame, schema: T.StructType = WAREHOUSE_SCHEMA) -> Da
 
 
 def table_replace(df: DataFrame, name: str, path: str, schema: T.StructType = WAREHOUSE_SCHEMA) -> DataFrame:
-    """Drop ``name`` if present and create it at ``path`` with the fixed typed schema; returns the table."""
+    """Replace the rows and columns of the catalog table ``name``; returns the table.
+
+    The rows are written to the new folder ``path``, and only then does the catalog point the
+    table there.  Until that moment the table keeps its earlier rows, which ``df`` may read, and a
+    failed run leaves them in place.  The folder of the earlier rows stays for those still reading it.
+    """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    cast_to_schema(df, schema).write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    cast_to_schema(df, schema).write.parquet(path)
+    wanted = [(f.name, f.dataType) for f in schema.fields]
+    if spark.catalog.tableExists(name):
+        if [(f.name, f.dataType) for f in spark.table(name).schema.fields] == wanted:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(f"`{column}` {kind.simpleString()}" for column, kind in wanted)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
     return spark.table(name)
 
 
@@ -56,8 +73,8 @@ def constraint_violations(wh: DataFrame) -> DataFrame:
         (F.count("id") - F.count_distinct("id")).alias("id_unique"),
         F.count_if(F.col("store_id").isNull()).alias("store_id_not_null"),
         F.count_if(F.col("created_at").isNull()).alias("created_at_not_null"),
-        F.count_if(cat_len > 100).alias("category_max_100"),
-        F.count_if(day_len > 15).alias("day_of_week_max_15"),
+        F.count_if(cat_len > MAX_CATEGORY_CHARS).alias("category_max_100"),
+        F.count_if(day_len > MAX_WEEKDAY_CHARS).alias("day_of_week_max_15"),
     )
     rules = stats.columns
     return stats.select(
