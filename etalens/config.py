@@ -80,6 +80,11 @@ UTILIZATION_LABELS = (
 SLA_OUTLIER_MIN_ORDERS = 20
 SLA_OUTLIER_MIN_Z = 3.0
 
+# Open orders of a market above which couriers are moved there.
+OVERLOAD_LIMIT = 40.0
+# Scores that differ relatively by no more than this are equal.
+EQUAL_SCORES = 1e-9
+
 # Order channel names by protocol code; other codes are "Unknown".
 PROTOCOL_NAMES = {
     1: "Direct App",

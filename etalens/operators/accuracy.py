@@ -112,3 +112,35 @@ def sql_over_view(df: DataFrame, sql: str, name: str = "fact_deliveries") -> Dat
     """Expose ``df`` to SQL under ``name`` (a session temp view) and return the query's result."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(sql)
+
+
+CUBE_DIMENSIONS = ("market_id", "day_of_week", "hour_of_day", "store_primary_category", "order_load_band")
+
+
+def accuracy_cube(clean: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
+    """ETA accuracy for every combination of the dimensions, and for every subset of them.
+
+    ``level`` names the dimensions of a row, or is 'total'; the others are NULL.  Orders are first
+    summed per full combination, and only these sums are repeated for the subtotals.
+    """
+    error = F.col("eta_error_mins")
+    sums = {
+        "orders": F.count(F.lit(1)),
+        "minutes": F.sum("actual_duration_mins"),
+        "errors": F.count("abs_error"),
+        "error_minutes": F.sum("abs_error"),
+        "on_time": F.count_if(on_time(error, config.ON_TIME_TOLERANCE_MIN)),
+        "late": F.count_if(breach(error, config.BREACH_THRESHOLD_MIN)),
+    }
+    cells = clean.groupBy(*dimensions).agg(*[value.alias(name) for name, value in sums.items()])
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in dimensions])
+    levels = cells.cube(*dimensions).agg(level.alias("level"), *[F.sum(name).alias(name) for name in sums])
+    return levels.select(
+        F.when(F.col("level") == "", F.lit("total")).otherwise(F.col("level")).alias("level"),
+        *dimensions,
+        "orders",
+        (F.col("minutes") / F.col("orders")).alias("avg_delivery_mins"),
+        F.try_divide("error_minutes", "errors").alias("mae"),
+        (F.col("on_time") * 100 / F.col("orders")).alias("on_time_pct"),
+        (F.col("late") * 100 / F.col("orders")).alias("breach_pct"),
+    )

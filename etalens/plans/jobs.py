@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etalens.operators import accuracy, cleaning, double_loads, features, kpis, profiling, ranking, reports, scorecard
+from etalens.operators import accuracy, cleaning, congestion, double_loads, eta_model, features, kpis, profiling, ranking, reports, scorecard, store_history
 from etalens.plans import tables
 from etalens.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, LOADED_SCHEMA, RAW_COLUMNS, WAREHOUSE_SCHEMA
 from etalens.sources import feed, files, jdbc, loads, warehouse
@@ -213,6 +213,21 @@ def accuracy_by_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.accuracy_by_peak(tables.cleaned(spark, data_dir))
 
 
+def accuracy_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accuracy.accuracy_cube(tables.cleaned(spark, data_dir))
+
+
+# ------------------------------------------------------------- congestion
+
+
+def overload_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return congestion.overload_episodes(tables.raw_orders(spark, data_dir))
+
+
+def load_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return congestion.load_threshold(tables.raw_orders(spark, data_dir))
+
+
 # ------------------------------------------------ ids, ranks and splits
 
 
@@ -239,6 +254,20 @@ def split_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.split_fraction(ranking.rank_of_chronological_ids(ids)).select("id", "rn", "phase")
 
 
+def train_eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery times of the later orders as predicted by a model of the earlier ones."""
+    ranked = ranking.rank_of_chronological_ids(tables.cleaned_with_ids(spark, data_dir))
+    return eta_model.predict_delivery_times(ranking.split_fraction(ranked))
+
+
+def store_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and past orders of each order's store when it was placed."""
+    columns = ["id", "store_id", "created_at", "actual_delivery_time", "actual_duration_mins", "eta_error_mins"]
+    path = files.run_dir(spark, "store_history_features")
+    tables.cleaned_with_ids(spark, data_dir).select(*columns).write.parquet(path)
+    return store_history.store_history(spark.read.parquet(path))
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.score_eta_model(tables.cleaned_with_ids(spark, data_dir))
 

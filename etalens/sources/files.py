@@ -9,16 +9,21 @@ as doubles and cast, which accepts both ``3`` and ``3.0``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from etalens.functions.expressions import nan_to_null
+
 # How times are written to and read from CSV; microseconds are kept.
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_TIME_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # How a missing value is written, so that an empty text stays a text.
 CSV_NULL = "\\N"
+# Rows of a written file: values may hold line breaks, so each file is read by one task.
+CSV_ROWS_PER_FILE = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,34 +35,36 @@ def csv_scan(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    null_values: str = "NA",
-    multi_line: bool = False,
+    null_values: Sequence[str] = ("", "NA"),
 ) -> DataFrame:
-    """Read a CSV export with a header into ``schema``.
+    """Read a CSV export with a header into ``schema``, whose columns stand in file order.
 
-    Empty fields and ``null_values`` are missing.  Integer columns go through
-    double, so '3.0' reads as 3.  ``multi_line`` allows quoted line breaks,
-    at the price of reading each file in one task.
+    A field that is one of ``null_values``, quoted or not, is missing in every column, and so is
+    NaN.  Other text stays as it is, line breaks included.  Integer columns go through double, so
+    '3.0' reads as 3.  A value that does not fit its column fails the job.  One task reads a file
+    from beginning to end, as only that tells quoted line breaks from others, so a large
+    export should come in several files.
     """
-    read_fields = [
-        T.StructField(f.name, T.DoubleType() if isinstance(f.dataType, (T.IntegerType, T.LongType)) else f.dataType, True)
-        for f in schema.fields
-    ]
-    df = (
-        spark.read.schema(T.StructType(read_fields))
+    def typed(field: T.StructField) -> Column:
+        text = F.when(~F.col(field.name).isin(*null_values), F.col(field.name))
+        if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+            return nan_to_null(text.cast("double")).cast(field.dataType)
+        return nan_to_null(text.cast(field.dataType)) if isinstance(field.dataType, T.DoubleType) else text.cast(field.dataType)
+
+    texts = (
+        spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
         .option("header", True)
-        .option("nullValue", null_values)
         .option("mode", "FAILFAST")
-        .option("multiLine", multi_line)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("escape", '"')
-        .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .csv(path)
     )
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return texts.select(*[typed(f).alias(f.name) for f in schema.fields])
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a CSV dataset of ``df``: header, RFC 4180 quoting, one file per partition.
+def csv_sink(df: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER_FILE) -> None:
+    """Overwrite ``path`` with a CSV dataset of ``df``: header, RFC 4180 quoting, files of bounded size.
 
     Spaces around values are kept: a category such as ' pizza ' is data, and
     Spark's CSV writer would trim it by default.
@@ -65,6 +72,7 @@ def csv_sink(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("nullValue", CSV_NULL)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
