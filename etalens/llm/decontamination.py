@@ -20,9 +20,11 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from etalens.llm.arrow import with_arrow_columns
 from etalens.llm.words import hash_runs, hash_words
 
 SCHEMA = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
@@ -158,6 +160,28 @@ def _overlaps(item: np.ndarray, text: np.ndarray) -> tuple[float, float]:
     )
 
 
+def _held_items(
+    index: ItemIndex, texts: pa.Array, threshold: float, question_overlap: float, answer_overlap: float
+) -> Iterator[tuple[int, int, float, float, float]]:
+    """Row, item id, score and overlaps of every item that one of ``texts`` holds."""
+    for k in range(0, len(texts), 1000):
+        words, bounds = hash_words(texts.slice(k, 1000))
+        for text, item, score in zip(*retrieve(index, words, bounds, threshold)):
+            question, answer = _overlaps(index.words[item], words[bounds[text] : bounds[text + 1]])
+            if question >= question_overlap and answer >= answer_overlap:
+                yield k + int(text), index.item_ids[item], score, question, answer
+
+
+def _indexes(items: DataFrame, index_items: int) -> Iterator[ItemIndex]:
+    """Indexes over all items, at most ``index_items`` in each."""
+    items = items.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(F.col("item_id").cast("bigint"), "text").distinct()
+    blocks = max(1, math.ceil(items.count() / index_items))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    for k in range(blocks):
+        block = items.filter(part == k).toPandas()
+        yield build_index(block["item_id"].tolist(), block["text"].tolist())
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -172,35 +196,44 @@ def find_leaks(
     many blocks.  Null or empty texts, in either table, match nothing.  Items of fewer than ten
     words match only where they stand as a whole.
     """
-    items = items.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(F.col("item_id").cast("bigint"), "text").distinct()
-    blocks = max(1, math.ceil(items.count() / index_items))
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
-    def search(block: pd.DataFrame) -> DataFrame:
-        index = build_index(block["item_id"].tolist(), block["text"].tolist())
+    def search(index: ItemIndex) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def leaks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = shared.value
-            for whole in batches:
-                for k in range(0, len(whole), 1000):
-                    batch = whole.slice(k, 1000)
-                    words, bounds = hash_words(batch.column(1))
-                    rows = []
-                    for text, item, score in zip(*retrieve(index, words, bounds, threshold)):
-                        question, answer = _overlaps(index.words[item], words[bounds[text] : bounds[text + 1]])
-                        if question >= question_overlap and answer >= answer_overlap:
-                            rows.append((batch.column(0)[text].as_py(), index.item_ids[item], score, question, answer))
-                    frame = pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
-                    yield pa.RecordBatch.from_pandas(frame.astype({"doc_id": "Int64", "item_id": "int64", **dict.fromkeys(frame.columns[2:], "float64")}), preserve_index=False)
+            for batch in batches:
+                ids = batch.column(0)
+                found = _held_items(shared.value, batch.column(1), threshold, question_overlap, answer_overlap)
+                rows = [(ids[row].as_py(), *rest) for row, *rest in found]
+                frame = pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
+                yield pa.RecordBatch.from_pandas(frame.astype({"doc_id": "Int64", "item_id": "int64", **dict.fromkeys(frame.columns[2:], "float64")}), preserve_index=False)
 
         return texts.mapInArrow(leaks, SCHEMA)
 
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return reduce(DataFrame.union, [search(items.filter(part == k).toPandas()) for k in range(blocks)])
+    return reduce(DataFrame.union, map(search, _indexes(items, index_items)))
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    threshold: float = 0.6,
+    question_overlap: float = 0.8,
+    answer_overlap: float = 0.6,
+    index_items: int = 100_000,
+) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns.
+
+    Each row is judged by its own text, so null and repeated ids do no harm.
+    """
+    out = docs
+    for index in _indexes(items, index_items):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
 
+        def clean(columns: list[pa.Array], shared: Broadcast = shared) -> list:
+            mark = np.ones(len(columns[0]), bool)
+            mark[[row for row, *_ in _held_items(shared.value, columns[0], threshold, question_overlap, answer_overlap)]] = False
+            return [mark]
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaked = find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+        out = with_arrow_columns(out, ["text"], "__clean boolean", clean).filter("__clean").drop("__clean")
+    return out

@@ -5,7 +5,8 @@ the histogram of their lengths, at most one row per length, goes to the driver,
 :mod:`etalens.llm.cutting_stock` plans which lengths share a sequence.  A piece finds its place
 from its number among the pieces of equal length.
 
-A null text counts as empty and still yields its end token.  Repeated rows are packed each.
+A null text counts as empty and still yields its end token.  Every row is packed, also where its
+``doc_id`` is null or repeats.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,14 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from etalens.llm.arrow import with_arrow_columns
 from etalens.llm.cutting_stock import Plan, plan_sequences
-from etalens.llm.storage import stored
+from etalens.llm.storage import hand_back_memory, stored
 from etalens.llm.words import hash_spans, row_blocks, text_bytes, word_spans
 
-PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary, ids_crc32 bigint"
+#: ``row`` tells the rows of the documents apart.
+PIECE_SCHEMA = "row bigint, doc_id bigint, piece int, start bigint, length bigint, ids binary, ids_crc32 bigint"
 
-#: Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 2_000_000
+#: Words whose tokens a task remembers before it starts afresh: some 40 bytes each.
+REMEMBERED_WORDS = 1_000_000
+#: Words tokenized in one call.
+WORDS_AT_ONCE = 2000
 
 _ASCII_LETTER = np.zeros(256, dtype=bool)
 _ASCII_LETTER[65:91] = _ASCII_LETTER[97:123] = True
@@ -58,8 +62,8 @@ class WordTokenizer:
 
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
         encoded: list[list[int]] = []
-        for k in range(0, len(parts), 10_000):
-            encoded += [x.ids for x in self.encoder.encode_batch_fast(parts[k : k + 10_000], add_special_tokens=False)]
+        for k in range(0, len(parts), WORDS_AT_ONCE):
+            encoded += [x.ids for x in self.encoder.encode_batch_fast(parts[k : k + WORDS_AT_ONCE], add_special_tokens=False)]
         size = np.fromiter(map(len, encoded), np.int64, len(encoded))
         flat = np.fromiter((k for ids in encoded for k in ids), np.uint32, int(size.sum()))
         first = len(self.ids) + np.cumsum(size) - size
@@ -97,12 +101,6 @@ class WordTokenizer:
             yield from (ids[i:j] for i, j in zip(bounds[:-1], bounds[1:]))
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordTokenizer:
-    """One per worker process, so that its words stay known from task to task."""
-    return WordTokenizer(path)
-
-
 def tokenized_pieces(
     docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096, end_id: int = 1
 ) -> DataFrame:
@@ -113,26 +111,29 @@ def tokenized_pieces(
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
+        [("row", pa.int64()), ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
          ("ids", pa.binary()), ("ids_crc32", pa.int64())]
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(path)
+        tokenizer = WordTokenizer(path)
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer(batch.column(1))):
+            for row, doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), tokenizer(batch.column(2))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity].tobytes()
-                    rows.append((doc_id, piece, start, len(part) // 4, part, zlib.crc32(part)))
+                    rows.append((row, doc_id, piece, start, len(part) // 4, part, zlib.crc32(part)))
                 if len(rows) >= 2000:
                     yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
                     rows = []
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
+        del tokenizer
+        hand_back_memory()
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, PIECE_SCHEMA)
+    row = F.monotonically_increasing_id().alias("row")
+    return docs.select(row, F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, PIECE_SCHEMA)
 
 
 def _places(plan: Plan) -> pd.DataFrame:
@@ -167,33 +168,30 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     table = {c: places[c].to_numpy(np.int64) for c in places.columns}
 
     groups = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slim = pieces.drop("ids").withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
+    slim = pieces.drop("ids").withColumn("part", F.pmod(F.xxhash64("row", "piece"), F.lit(groups)).cast("int"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     skipped = slim.groupBy("length", "part").count().select(
         "length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("skipped")
     )
-    numbered = slim.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")))
+    numbered = slim.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("row", "piece")))
     ranked = numbered.join(skipped, ["length", "part"]).withColumn("rank", F.col("rank") - 1 + F.col("skipped"))
 
-    def place(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in frames:
-            length, rank = rows["length"].to_numpy(), rows.pop("rank").to_numpy()
-            k = np.searchsorted(keys, (length << shift) + rank, side="right") - 1
-            copy, slot = np.divmod(rank - table["first"][k], table["times"][k])
-            yield rows.assign(sequence_id=table["sequence"][k] + copy, offset=table["offset"][k] + slot * length)
+    def place(columns: list[pa.Array]) -> list:
+        length, rank = (c.to_numpy() for c in columns)
+        k = np.searchsorted(keys, (length << shift) + rank, side="right") - 1
+        copy, slot = np.divmod(rank - table["first"][k], table["times"][k])
+        return [table["sequence"][k] + copy, table["offset"][k] + slot * length]
 
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return ranked.select(*columns, "rank").mapInPandas(
-        place, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
-    )
+    kept = ["row", "doc_id", "piece", "start", "length", "ids_crc32"]
+    return with_arrow_columns(ranked, ["length", "rank"], "sequence_id bigint, offset bigint", place, kept)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096) -> DataFrame:
     """Every piece of every document with its sequence and its offset there."""
-    return place_pieces(stored(tokenized_pieces(docs, tokenizer_path, capacity), "token-pieces"), capacity)
+    return place_pieces(stored(tokenized_pieces(docs, tokenizer_path, capacity), "token-pieces"), capacity).drop("row")
 
 
 def packed_tokens(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096) -> DataFrame:
-    """As :func:`pack_documents`, with the token ids of each piece; rows of equal doc_id must not repeat."""
+    """As :func:`pack_documents`, with the token ids of each piece."""
     pieces = stored(tokenized_pieces(docs, tokenizer_path, capacity), "token-pieces")
-    return place_pieces(pieces, capacity).join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
+    return place_pieces(pieces, capacity).join(pieces.select("row", "piece", "ids"), ["row", "piece"]).drop("row")
