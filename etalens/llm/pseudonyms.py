@@ -25,6 +25,13 @@ FIRST_DAY, DAY_FACTORS = "1800-01-01", (189, 773)
 CARD_RUN = r"(?<![\d.])(?=\d(?:[ -]?\d){12})[\d -]*+"
 USUAL_CARD = r"^(?:\d+|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{4,5})$"
 CARD_DIGITS = (13, 19)
+#: All groups of a card but the last have this many digits at least, so a table of small figures holds none.
+CARD_GROUP = 4
+CARD_GROUPS = rf"^\d{{{CARD_GROUP},}}(?:[ -]\d{{{CARD_GROUP},}})*(?:[ -]\d+)?$"
+#: The most digits and single separators in a card.
+CARD_CHARS = CARD_DIGITS[1] + CARD_DIGITS[1] // CARD_GROUP
+#: Marks a cut in a run of digits and separators, where it cannot occur itself.
+CUT = "|"
 PHONE = r"\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
 MAILBOX = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?=@[A-Za-z0-9-]+\.[A-Za-z])"
@@ -111,6 +118,23 @@ def card_pseudonym(text: Column, key: str) -> Column:
     )[0]
 
 
+def _parts_from(run: Column, start: Column) -> Column:
+    """Lengths of the parts of ``run`` from ``start`` that are written like a card and have a right check digit."""
+    def digit(k: Column) -> Column:
+        return F.substring(run, k, F.lit(1)).between("0", "9")
+
+    def checked(digits: Column) -> Column:
+        right = F.transform(F.array(digits), lambda d: F.length(d).between(*CARD_DIGITS) & (luhn_sum(d) % 10 == 0))
+        return right[0]
+
+    def is_card(n: Column) -> Column:
+        part = F.substring(run, start, n)
+        return digit(start + n - 1) & ~digit(start + n) & part.rlike(CARD_GROUPS) & checked(_digits(part))
+
+    lengths = F.sequence(F.lit(CARD_DIGITS[0]), F.lit(CARD_CHARS))
+    return F.when(digit(start + CARD_GROUP - 1), F.filter(lengths, is_card)).otherwise(F.slice(lengths, 1, 0))
+
+
 def _card_parts(run: Column) -> Column:
     """Parts of ``run`` that begin and end with a digit group and have a right check digit.
 
@@ -119,22 +143,50 @@ def _card_parts(run: Column) -> Column:
     def digit(k: Column) -> Column:
         return F.substring(run, k, F.lit(1)).between("0", "9")
 
-    def parts_from(start: Column) -> Column:
-        lengths = F.sequence(F.lit(CARD_DIGITS[0]), F.lit(2 * CARD_DIGITS[1] - 1))
-        whole = F.filter(lengths, lambda n: digit(start + n - 1) & ~digit(start + n))
-        return F.transform(whole, lambda n: F.struct(start.alias("start"), (-n).alias("size"), F.substring(run, start, n).alias("text")))
-
-    def is_card(part: Column) -> Column:
-        digits = _digits(part["text"])
-        return F.length(digits).between(*CARD_DIGITS) & ~part["text"].rlike("[ -]{2}") & (luhn_sum(digits) % 10 == 0)
+    def part(start: Column, n: Column) -> Column:
+        text = F.substring(run, start, n)
+        return F.struct((~text.rlike(USUAL_CARD)).alias("unusual"), start.alias("start"), (-n).alias("size"), text.alias("text"))
 
     starts = F.filter(F.sequence(F.lit(1), F.length(run)), lambda k: digit(k) & ((k == 1) | ~digit(k - 1)))
-    cards = F.filter(F.flatten(F.transform(starts, parts_from)), is_card)
-    return F.sort_array(F.transform(cards, lambda p: F.struct((~p["text"].rlike(USUAL_CARD)).alias("unusual"), p["start"], p["size"], p["text"])))
+    return F.sort_array(F.flatten(F.transform(starts, lambda k: F.transform(_parts_from(run, k), lambda n: part(k, n)))))
+
+
+def _separate_runs(run: Column) -> Column:
+    """``run`` cut wherever no part with a right check digit reaches across.
+
+    A long table of figures so becomes many short runs.  Each digit group is looked at with as many
+    groups after it as a card can have, so the work grows with the length of the run.
+    """
+    most = F.lit(CARD_DIGITS[1] // CARD_GROUP + 1)
+
+    def last_group(groups: Column, k: Column) -> Column:
+        """The number of the last group that a card from group ``k`` can reach, ``k`` itself if there is none."""
+        ahead = F.array(F.substring(F.array_join(F.slice(groups, k, most), ""), 1, CARD_CHARS + 1))
+        longest = F.transform(ahead, lambda text: F.substring(text, F.lit(1), F.array_max(_parts_from(text, F.lit(1)))))[0]
+        return k + F.coalesce(F.regexp_count(longest, F.lit(r"\d+")), F.lit(1)) - 1
+
+    def cut(groups: Column, reach: Column) -> Column:
+        def crossed(k: Column) -> Column:
+            first = F.greatest(k - most + 1, F.lit(1))
+            return F.array_max(F.slice(reach, first, k - first + 1)) > k
+
+        marked = F.transform(groups, lambda text, k: F.concat(text, F.when(crossed(k + 1), F.lit("")).otherwise(F.lit(CUT))))
+        return F.split(F.array_join(marked, ""), rf"\{CUT}")
+
+    groups = F.regexp_extract_all(run, F.lit(r"\d++\D*+"), F.lit(0))
+    with_reach = F.transform(F.array(groups), lambda g: F.struct(
+        g.alias("groups"), F.transform(F.sequence(F.lit(1), F.size(g)), lambda k: last_group(g, k)).alias("reach")))
+    return F.transform(with_reach, lambda s: cut(s["groups"], s["reach"]))[0]
 
 
 def cards_pseudonym(run: Column, key: str) -> Column:
     """``run`` with its card numbers replaced, also where other numbers stand beside them."""
+    short = F.transform(_separate_runs(run), lambda part: F.when(F.length(part) < CARD_DIGITS[0], part).otherwise(_renew_cards(part, key)))
+    return F.array_join(short, "")
+
+
+def _renew_cards(run: Column, key: str) -> Column:
+    """``run`` with the card numbers that do not overlap a better one replaced."""
     def add(chosen: Column, part: Column) -> Column:
         def overlaps(x: Column) -> Column:
             return (part["start"] < x["start"] - x["size"]) & (x["start"] < part["start"] - part["size"])

@@ -214,3 +214,11 @@ def test_main_text_leaves_page_furniture_out():
     page = "<nav><a href=x>Menu</a></nav><div><h2>T</h2><p>Long  text &amp; more<p>Second part</div><div class=comments>No</div><foot"
     assert main_text(page) == "T\n\nLong text & more\n\nSecond part"
     assert main_text("") == ""
+
+
+def test_a_long_table_of_figures_is_read_whole(spark):
+    """The card number is made up for the test."""
+    figures = " ".join(str(k % 997) for k in range(50_000))
+    data = spark.createDataFrame([(1, f"{figures} 4111111111111111 {figures}"), (2, "4111111111111111")], "doc_id int, text string")
+    long, card = (r["text"] for r in pseudonyms.pseudonymize(data, "key").orderBy("doc_id").collect())
+    assert card != "4111111111111111" and long == f"{figures} {card} {figures}"
