@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from etalens.llm.storage import hand_back_memory
+
+#: Bytes of a batch that are worked on at once; a larger row stands alone.
+SLICE_BYTES = 1 << 22
+
+
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about ``SLICE_BYTES``: Spark counts the rows of a batch, not their size."""
+    rows = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+    for k in range(0, batch.num_rows, rows):
+        yield batch.slice(k, rows)
+
 
 def with_arrow_columns(
     df: DataFrame,
@@ -31,10 +43,11 @@ def with_arrow_columns(
     n = len(kept)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = batch.columns
+        for part in (part for batch in batches for part in slices(batch)):
+            columns = part.columns
             out = [pa.array(x, kind) for x, kind in zip(make(columns[n:]), types)]
             yield pa.RecordBatch.from_arrays(columns[:n] + out, names=schema.names)
+        hand_back_memory()
 
     used = [F.col(f"`{c}`") for c in kept] + [F.col(f"`{c}`").alias(f"__in{k}") for k, c in enumerate(inputs)]
     return df.select(*used).mapInArrow(run, schema)

@@ -25,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etalens.llm.arrow import with_arrow_columns
+from etalens.llm.arrow import slices, with_arrow_columns
 from etalens.llm.components import connected_components
 from etalens.llm.counting import summed_vector
 from etalens.llm.packets import packet_schema, packets, unpacked
-from etalens.llm.storage import stored
+from etalens.llm.storage import hand_back_memory, stored
 from etalens.llm.words import hash_runs, hash_words
 
 #: Buckets for the frequencies that order n-grams.
@@ -73,7 +73,7 @@ def _shared_shingles(docs: DataFrame, n: int) -> DataFrame:
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).fill_null(_NOBODY).to_numpy()
-            sets = [_sampled(s) for s in shingle_sets(batch.column(1), n)]
+            sets = [_sampled(s) for part in slices(batch) for s in shingle_sets(part.column(1), n)]
             owner = np.repeat(ids, [len(s) for s in sets])
             shingles, at, back, times = np.unique(
                 np.concatenate([np.zeros(0, np.uint64), *sets]), return_index=True, return_inverse=True, return_counts=True
@@ -83,6 +83,7 @@ def _shared_shingles(docs: DataFrame, n: int) -> DataFrame:
             owners = np.concatenate([np.where(times == 1, owner[at], _NOBODY), here])
             part = np.concatenate([(shingles >> np.uint64(20)) % np.uint64(parts), here.view(np.uint64) % np.uint64(parts)])
             yield from packets(part.astype(np.int32), keys, owners)
+        hand_back_memory()
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, owner = unpacked(batches, np.uint64, np.int64)
