@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from etalens.llm.arrow import with_arrow_columns
+from etalens.llm.arrow import slices, with_arrow_columns
 from etalens.llm.cutting_stock import Plan, plan_sequences
 from etalens.llm.storage import hand_back_memory, stored
 from etalens.llm.words import hash_spans, row_blocks, text_bytes, word_spans
@@ -77,7 +77,7 @@ class WordTokenizer:
     def __call__(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each row."""
         data, offsets = text_bytes(column)
-        for a, b in row_blocks(offsets, 1 << 21):
+        for a, b in row_blocks(offsets):
             block, rows = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
             cuts = np.zeros(len(block), dtype=bool)
             cuts[1:] = _ASCII_LETTER[block[:-1]] & _MARK[block[1:]]
@@ -116,8 +116,10 @@ def tokenized_pieces(
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a task has one core; more threads would only hold more memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = WordTokenizer(path)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             rows: list[tuple] = []
             for row, doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), tokenizer(batch.column(2))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
