@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from etalens import config
@@ -143,38 +143,56 @@ def volume_by_weekday(clean: DataFrame) -> DataFrame:
     )
 
 
-def correlation_matrix(clean: DataFrame, cols: Sequence[str] = CORRELATION_FEATURES) -> DataFrame:
+def correlation_matrix(clean: DataFrame, cols: Sequence[str] = CORRELATION_FEATURES, lower_only: bool = False) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` in long form ``(x, y, r)``.
 
-    Each row yields one (pair, x, y) entry per unordered pair, and a group-by
-    on the pair computes the correlations with map-side partial aggregation:
-    a few aggregate fields per pair keep the aggregation inside generated
-    code, where one wide aggregate over every pair would not.  Each pair is
-    computed once and mirrored, so r(x, y) equals r(y, x) exactly.
+    With ``lower_only`` each unordered pair of different columns comes once, the later column as x.
+
+    Rows that miss the same columns are summed together: which pairs a row counts for depends on that
+    alone.  So no row is repeated, and only one row of sums per pattern of missing values remains
+    to be combined.  Values are taken from their column's mean, which keeps sums of squares exact enough.
+    NULL where a column is constant or fewer than two rows have both.
     """
     cols = list(cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(k).alias("pair"),
-                F.col(cols[i]).cast("double").alias("a"),
-                F.col(cols[j]).cast("double").alias("b"),
-            )
-            for k, (i, j) in enumerate(pairs)
-        ]
+    n = len(cols)
+    values = clean.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    means = values.agg(F.struct(*[F.avg(f"c{i}").alias(f"m{i}") for i in range(n)])).scalar()
+    missing = sum((F.when(F.col(f"c{i}").isNull(), 1 << i).otherwise(0) for i in range(n)), F.lit(0))
+    centred = values.withColumn("__means", means).select(
+        missing.alias("missing"),
+        *[f"c{i}" for i in range(n)],
+        *[F.coalesce(F.col(f"c{i}") - F.col(f"__means.m{i}"), F.lit(0.0)).alias(f"d{i}") for i in range(n)],
     )
-    stats = clean.select(F.inline(entries)).groupBy("pair").agg(pearson("a", "b").alias("r"))
-    index = {pair: k for k, pair in enumerate(pairs)}
-    layout = F.array(
-        *[
-            F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.lit(index[(min(i, j), max(i, j))]).alias("pair"))
-            for i, a in enumerate(cols)
-            for j, b in enumerate(cols)
-        ]
+    patterns = centred.groupBy("missing").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[f(f"c{i}").alias(f"{name}{i}") for i in range(n) for name, f in (("low", F.min), ("high", F.max))],
+        *[F.sum(f"d{i}").alias(f"s{i}") for i in range(n)],
+        *[F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"p{i}_{j}") for i in range(n) for j in range(i, n)],
     )
-    grid = clean.sparkSession.range(1).select(F.inline(layout))
-    return grid.join(F.broadcast(stats), "pair", "left").select("x", "y", "r")
+
+    def entry(i: int, j: int) -> Column:
+        sums = {"sx": f"s{i}", "sy": f"s{j}", "xx": f"p{i}_{i}", "yy": f"p{j}_{j}", "xy": f"p{i}_{j}"}
+        ends = {"lx": f"low{i}", "hx": f"high{i}", "ly": f"low{j}", "hy": f"high{j}"}
+        counts = (F.col("missing").bitwiseAND((1 << i) | (1 << j)) == 0).alias("counts")
+        return F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), counts, "n", *[F.col(c).alias(k) for k, c in (sums | ends).items()])
+
+    def total(c: str) -> Column:
+        return F.sum(F.when(F.col("counts"), F.col(c)))
+
+    def spread(xy: str, x: str, y: str) -> Column:
+        return total(xy) - total(x) * total(y) / total("n")
+
+    varied = [F.min(F.when(F.col("counts"), F.col(f"l{c}"))) < F.max(F.when(F.col("counts"), F.col(f"h{c}"))) for c in "xy"]
+    r = F.try_divide(spread("xy", "sx", "sy"), F.sqrt(spread("xx", "sx", "sx") * spread("yy", "sy", "sy")))
+    pairs = patterns.select(F.inline(F.array(*[entry(i, j) for i in range(n) for j in range(i, n)])))
+    stats = pairs.groupBy("i", "j").agg(F.when(varied[0] & varied[1], r).alias("r"))
+
+    layout = [(i, j) for i in range(n) for j in range(n) if not lower_only or j < i]
+    grid = F.array(*[
+        F.struct(F.lit(cols[i]).alias("x"), F.lit(cols[j]).alias("y"), F.lit(min(i, j)).alias("i"), F.lit(max(i, j)).alias("j"))
+        for i, j in layout
+    ])
+    return clean.sparkSession.range(1).select(F.inline(grid)).join(F.broadcast(stats), ["i", "j"], "left").select("x", "y", "r")
 
 
 def top_correlations(

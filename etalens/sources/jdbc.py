@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etalens.schemas import CLEAN_SCHEMA
+from etalens.sources.files import run_dir
 
 
 # Session settings naming the database that receives the cleaned rows, and its driver class if the URL does not tell.
@@ -37,6 +39,25 @@ def credentials_from_env(user_var: str = "DB_USER", password_var: str = "DB_PASS
     return props
 
 
+def _run(spark: SparkSession, url: str, table: str, properties: dict[str, str], *statements: str) -> bool:
+    """Run statements in one transaction; returns whether all of them succeeded, and undoes them if not."""
+    jvm = spark._jvm
+    options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(url, table, jvm.PythonUtils.toScalaMap(properties))
+    connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).createConnectionFactory(options).apply(-1)
+    try:
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        for sql in statements:
+            statement.execute(sql)
+        connection.commit()
+        return True
+    except Py4JJavaError:
+        connection.rollback()
+        return False
+    finally:
+        connection.close()
+
+
 def jdbc_replace_load(
     df: DataFrame,
     url: str,
@@ -45,29 +66,42 @@ def jdbc_replace_load(
     num_partitions: int = 8,
     batch_size: int = 10000,
     flatten_columns: tuple[str, ...] = ("order_load_band",),
+    attempts: int = 3,
 ) -> None:
-    """Drop, recreate and fill ``table`` with the rows of ``df``.
+    """Replace ``table`` by the rows of ``df``: readers find the earlier rows or all new ones.
 
-    A line break inside a ``flatten_columns`` value becomes a space.  The
-    write runs with ``num_partitions`` parallel connections and batched
-    inserts; each connection commits its rows in one transaction, so a
-    retried task never leaves half a partition behind.  A rerun drops and
-    recreates the table, so a stopped and restarted load leaves one copy.
+    A line break inside a ``flatten_columns`` value becomes a space.  ``num_partitions`` connections
+    fill a table beside it.  A task that is repeated after its commit leaves its rows there twice, so
+    the rows are counted, and the table is filled anew, up to ``attempts`` times, until their number is
+    right.  Only then does it take the place and the name of ``table``.
     """
-    props = dict(credentials_from_env())
-    props.update(properties or {})
+    spark = df.sparkSession
+    props = {**credentials_from_env(), **(properties or {})}
     out = df
     for name in flatten_columns:
         if name in df.columns:
             out = out.withColumn(name, F.regexp_replace(F.col(name), r"\r?\n", " "))
-    (
-        out.repartition(num_partitions)
-        .write.mode("overwrite")
-        .option("truncate", "false")
-        .option("batchsize", batch_size)
-        .option("numPartitions", num_partitions)
-        .jdbc(url, table, properties=props)
-    )
+    path = run_dir(spark, "jdbc_load")
+    out.write.parquet(path)
+    stored = spark.read.schema(out.schema).parquet(path)
+    staging, rows = f"{table}_load", stored.count()
+    for _ in range(attempts):
+        (
+            stored.repartition(num_partitions)
+            .write.mode("overwrite")
+            .option("truncate", "false")
+            .option("batchsize", batch_size)
+            .option("numPartitions", num_partitions)
+            .jdbc(url, staging, properties=props)
+        )
+        if spark.read.jdbc(url, staging, properties=props).count() == rows:
+            break
+    else:
+        raise RuntimeError(f"{staging} did not receive {rows} rows in {attempts} attempts; {table} is unchanged")
+    rename = f"RENAME TABLE {staging} TO {table}" if url.startswith("jdbc:derby:") else f"ALTER TABLE {staging} RENAME TO {table}"
+    # without an earlier table there is nothing to drop
+    if not (_run(spark, url, table, props, f"DROP TABLE {table}", rename) or _run(spark, url, table, props, rename)):
+        raise RuntimeError(f"{staging} could not take the place of {table}")
 
 
 def jdbc_read(
