@@ -9,6 +9,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from etalens.llm.storage import hand_back_memory
+
 #: Entries of a vector that travel in one row.
 SLICE = 1 << 16
 
@@ -38,4 +40,5 @@ def summed_vector(df: DataFrame, size: int, count: Callable[[pa.RecordBatch, np.
     for row in df.mapInArrow(partial, schema).groupBy("slice").applyInPandas(add, schema).toLocalIterator():
         part = np.frombuffer(row["counts"], np.int64)
         out[row["slice"] * SLICE : row["slice"] * SLICE + len(part)] = part
+    hand_back_memory()
     return out

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etalens.llm.arrow import with_arrow_columns
+from etalens.llm.storage import hand_back_memory
 from etalens.llm.words import hash_spans, row_blocks, text_bytes, word_spans
 
 #: The label of a text without any letter.
@@ -159,7 +160,10 @@ def train_language_field(docs: DataFrame, per_language: int = 200) -> LanguageFi
     picked = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_003)) < share * 1_000_003
     sample = labelled.filter(picked).select("doc_id", "text", "lang").collect() if counts else []
     sample.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"]))
-    return fit_field([r["text"] for r in sample], [r["lang"] for r in sample])
+    model = fit_field([r["text"] for r in sample], [r["lang"] for r in sample])
+    del sample
+    hand_back_memory()
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageField, keep: list[str] | None = None) -> DataFrame:
