@@ -1 +1 @@
-"""The export feed ingested as a stream of arriving files."""
+"""The export feed ingested as a stream of arriving files, and the KPIs it keeps current."""

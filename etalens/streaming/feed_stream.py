@@ -16,6 +16,8 @@ rows: nothing is dropped for lateness.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,9 +27,12 @@ from etalens.sources import feed
 BATCHES = "batches"
 
 
-def _write_batch(output_dir: str):
+def _write_batch(output_dir: str, on_orders: Callable[[DataFrame, int], None] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        feed.write_parsed(feed.parse_feed(batch), f"{output_dir}/{BATCHES}/batch_id={batch_id}")
+        path = f"{output_dir}/{BATCHES}/batch_id={batch_id}"
+        feed.write_parsed(feed.parse_feed(batch), path)
+        if on_orders:
+            on_orders(feed.read_good(batch.sparkSession, path), batch_id)
 
     return write
 
@@ -40,19 +45,22 @@ def start_feed_stream(
     files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    on_orders: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start ingesting the files that land in ``landing_dir``; returns the running query.
 
     ``available_now`` processes every file present and stops (a scheduled
     run); otherwise the query keeps running with a ``processing_time``
     trigger.  ``files_per_trigger`` caps the files per micro-batch.
+    ``on_orders`` gets each batch's stored order rows and its number, again
+    if the batch is repeated after a failure.
     """
     reader = spark.readStream.schema(FEED_LINES_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     lines = reader.parquet(landing_dir)
     writer = (
-        lines.writeStream.foreachBatch(_write_batch(output_dir))
+        lines.writeStream.foreachBatch(_write_batch(output_dir, on_orders))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
