@@ -51,14 +51,17 @@ def global_row_number(
     name: str = "rn",
     total_name: str | None = None,
     num_ranges: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..n in the order of ``order_by`` (ascending, nulls first unless the Column says otherwise).
 
     Rows that tie on every key are numbered consecutively in scan order.  With
     ``total_name`` the row count n is added too.  The sorted rows are written
-    once to a fresh folder under the session's checkpoint directory.
+    once to a fresh folder under the session's checkpoint directory, with the
+    columns ``keep`` alone if these are given.
     """
     spark = df.sparkSession
+    kept = df.columns if keep is None else list(keep)
     keys = [col_(c) for c in order_by] + [F.col(_TIE)]
     path = run_dir(spark, "numbering")
     (
@@ -67,7 +70,7 @@ def global_row_number(
         .sortWithinPartitions(*keys)
         .withColumn(_RANGE, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_RANGE).cast("bigint"), 33))
-        .drop(_TIE)
+        .select(*kept, _RANGE, _POS)
         .write.parquet(path)
     )
     stored = spark.read.parquet(path)
@@ -81,20 +84,20 @@ def global_row_number(
     out = stored.join(F.broadcast(offsets), _RANGE).withColumn(name, F.col(_OFFSET) + F.col(_POS) + F.lit(1))
     if total_name:
         out = out.withColumn(total_name, F.col(_TOTAL))
-    return out.select(*df.columns, name, *([total_name] if total_name else []))
+    return out.select(*kept, name, *([total_name] if total_name else []))
 
 
-def assign_ids(clean: DataFrame, num_ranges: int | None = None) -> DataFrame:
+def assign_ids(clean: DataFrame, num_ranges: int | None = None, keep: Sequence[str] | None = None) -> DataFrame:
     """Dense surrogate ``id`` 1..n by order time, then the raw columns in file order (nulls first).
 
     Identical rows take consecutive ids.  The result does not depend on how
-    the input is partitioned.
+    the input is partitioned.  ``keep`` names the columns to return beside
+    the id, by default all.
     """
     # a filled drive time can equal a genuine one; the estimate then still tells the rows apart
     order = ["created_at", *RAW_COLUMNS, *(c for c in ["estimated_total_mins"] if c in clean.columns)]
-    out = global_row_number(clean, order, name="id", num_ranges=num_ranges)
-    cols = [c for c in clean.columns]
-    return out.select("id", *cols)
+    out = global_row_number(clean, order, name="id", num_ranges=num_ranges, keep=keep)
+    return out.select("id", *(clean.columns if keep is None else keep))
 
 
 def chronological_rank(
@@ -137,6 +140,6 @@ def split_fraction(
     )
 
 
-def clean_with_ids(clean: DataFrame, num_ranges: int | None = None) -> DataFrame:
-    """Cleaned rows with their surrogate id, columns: id then the 28 cleaned columns."""
-    return assign_ids(clean.select(*CLEAN_COLUMNS), num_ranges)
+def clean_with_ids(clean: DataFrame, num_ranges: int | None = None, keep: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Cleaned rows with their surrogate id, columns: id then those of ``keep``, by default all 28."""
+    return assign_ids(clean.select(*CLEAN_COLUMNS), num_ranges, keep)

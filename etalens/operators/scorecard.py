@@ -17,6 +17,9 @@ from etalens.functions.expressions import clip, key_normal, label_order, round_h
 from etalens.operators.kpis import kpi_summary
 from etalens.operators.ranking import rank_of_chronological_ids, split_fraction
 
+#: What scoring and the scorecard read of an order, beside its id.
+SCORED_COLUMNS = ("estimated_total_mins", "actual_duration_mins", "is_peak")
+
 
 def score_eta_model(
     clean_ids: DataFrame,

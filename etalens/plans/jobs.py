@@ -238,19 +238,19 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global position of each cleaned order by order time, ties by id, and the row count."""
-    ids = tables.cleaned_with_ids(spark, data_dir).select("id", "created_at")
+    ids = tables.cleaned_with_ids(spark, data_dir, ["created_at"])
     return ranking.rank_of_chronological_ids(ids).select("id", "created_at", "rn", "total")
 
 
 def split_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre / post label of each cleaned order, split at the chronological midpoint."""
-    ids = tables.cleaned_with_ids(spark, data_dir).select("id", "created_at")
+    ids = tables.cleaned_with_ids(spark, data_dir, [])
     return ranking.split_midpoint(ranking.rank_of_chronological_ids(ids)).select("id", "rn", "phase")
 
 
 def split_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before / after label of each cleaned order by a 60/40 chronological split."""
-    ids = tables.cleaned_with_ids(spark, data_dir).select("id", "created_at")
+    ids = tables.cleaned_with_ids(spark, data_dir, [])
     return ranking.split_fraction(ranking.rank_of_chronological_ids(ids)).select("id", "rn", "phase")
 
 
@@ -262,14 +262,14 @@ def train_eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and past orders of each order's store when it was placed."""
-    columns = ["id", "store_id", "created_at", "actual_delivery_time", "actual_duration_mins", "eta_error_mins"]
+    columns = ["store_id", "created_at", "actual_delivery_time", "actual_duration_mins", "eta_error_mins"]
     path = files.run_dir(spark, "store_history_features")
-    tables.cleaned_with_ids(spark, data_dir).select(*columns).write.parquet(path)
+    tables.cleaned_with_ids(spark, data_dir, columns).write.parquet(path)
     return store_history.store_history(spark.read.parquet(path))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecard.score_eta_model(tables.cleaned_with_ids(spark, data_dir))
+    return scorecard.score_eta_model(tables.cleaned_with_ids(spark, data_dir, scorecard.SCORED_COLUMNS))
 
 
 def score_eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +322,7 @@ def feed_to_warehouse(spark: SparkSession, data_dir: str, name: str = "deliverie
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the warehouse table's declared constraints by the rows built from the export."""
-    return warehouse.constraint_violations(tables.built_warehouse(spark, data_dir))
+    return warehouse.constraint_violations(tables.cleaned_with_ids(spark, data_dir, warehouse.AUDITED_COLUMNS))
 
 
 def market_kpis_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,7 +430,7 @@ def export_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
     tables.cleaned(spark, data_dir).write.parquet(f"{base}/_cleaned")
     clean = spark.read.parquet(f"{base}/_cleaned")
     outputs = {
-        "KPI_Scorecard": scorecard.kpi_scorecard(scorecard.score_eta_model(ranking.clean_with_ids(clean))),
+        "KPI_Scorecard": scorecard.kpi_scorecard(scorecard.score_eta_model(ranking.clean_with_ids(clean, keep=scorecard.SCORED_COLUMNS))),
         "Hourly_MAE": reports.hourly_summary(clean),
         "Market_Summary": reports.market_stats(clean),
         "Category_Summary": reports.top_category_stats(clean),

@@ -8,12 +8,14 @@ with another column order or a narrower type reads the same.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etalens.operators import cleaning, ranking
 from etalens.operators.features import to_warehouse, warehouse_measures
-from etalens.schemas import FEED_LINES_SCHEMA, RAW_SCHEMA, WAREHOUSE_SCHEMA
+from etalens.schemas import CLEAN_COLUMNS, FEED_LINES_SCHEMA, RAW_SCHEMA, WAREHOUSE_SCHEMA
 from etalens.sources.files import read_table
 
 RAW_TABLE = "delivery_orders"
@@ -45,9 +47,9 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_deliveries(raw_orders(spark, data_dir))
 
 
-def cleaned_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows with their dense chronological surrogate id."""
-    return ranking.clean_with_ids(cleaned(spark, data_dir))
+def cleaned_with_ids(spark: SparkSession, data_dir: str, keep: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Cleaned rows with their dense chronological surrogate id; only the columns ``keep`` are stored."""
+    return ranking.clean_with_ids(cleaned(spark, data_dir), keep=keep)
 
 
 def built_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from etalens.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 MAX_CATEGORY_CHARS = 100
 MAX_WEEKDAY_CHARS = 15
 
+# What the audit of the declared constraints reads, beside the id.
+AUDITED_COLUMNS = ("store_id", "created_at", "store_primary_category", "day_of_week")
+
 # Declared defaults of the table for columns a source does not have at all.
 COLUMN_DEFAULTS = {
     "store_primary_category": ("Unknown", T.StringType()),
