@@ -100,13 +100,14 @@ def layout_for_lookup(
     Files are partitioned by market (a market filter prunes whole folders);
     within a market rows are range-partitioned and sorted by order time, so
     each file and row group covers a narrow time span and Parquet min/max
-    statistics skip row groups for time, hour and peak filters.  Bloom
+    statistics skip row groups for time, hour and peak filters.  The id is
+    the last key, so many orders of one market and time spread over files.  Bloom
     filters on store and category let point lookups skip row groups too.
     """
     spark = wh.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer = (
-        wh.repartitionByRange(n, "market_id", "created_at")
+        wh.repartitionByRange(n, "market_id", "created_at", "id")
         .sortWithinPartitions("market_id", "created_at")
         .write.mode("overwrite")
         .partitionBy("market_id")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from etalens.plans import jobs, tables
-from etalens.sources import files, jdbc
+from etalens.sources import files, jdbc, warehouse
 
 from helpers import rows_close
 
@@ -101,3 +101,10 @@ def test_kpi_summary_any_grouping(spark, tiny_dir):
 def test_run_dirs_live_under_the_checkpoint_folder(spark):
     path = files.run_dir(spark, "probe")
     assert path.startswith(files.shared_dir(spark).rstrip("/")) and not os.path.exists(path)
+
+
+def test_orders_of_one_market_and_time_spread_over_files(spark, tiny_dir, tmp_path):
+    busy = tables.warehouse_rows(spark, tiny_dir).withColumn("market_id", F.lit(1)).withColumn("created_at", F.lit("2015-02-01 12:00:00").cast("timestamp_ntz"))
+    warehouse.layout_for_lookup(busy, str(tmp_path / "layout"), num_ranges=4)
+    per_file = warehouse.read_layout(spark, str(tmp_path / "layout")).groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) == 4 and max(r["count"] for r in per_file) < busy.count() / 2
