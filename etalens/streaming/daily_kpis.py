@@ -72,6 +72,20 @@ def _of_earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: i
     return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < F.lit(batch_id))
 
 
+def not_counted(orders: DataFrame, before: DataFrame) -> DataFrame:
+    """The ``orders`` that are not among those counted ``before``, ranged and sorted by day.
+
+    What was counted before grows with every arrival, so it is merged where it lies and never gathered
+    for a broadcast.  The ranges are found from a sample of days and short hashes, not of fingerprints.
+    """
+    key = ["order_day", "fingerprint"]
+    return (
+        orders.join(before.select(*key).hint("merge"), key, "left_anti")
+        .repartitionByRange("order_day", F.xxhash64("fingerprint"))
+        .sortWithinPartitions(*key)
+    )
+
+
 def add_arrivals(records: DataFrame, output_dir: str, batch_id: int) -> None:
     """Count the orders of micro-batch ``batch_id`` that are new, and write the totals that hold after it."""
     spark = records.sparkSession
@@ -80,13 +94,7 @@ def add_arrivals(records: DataFrame, output_dir: str, batch_id: int) -> None:
     # a batch touches a few days; there are never more than the calendar has
     days = [r["order_day"] for r in orders.select("order_day").distinct().collect()]
     before = _of_earlier_batches(spark, counted, COUNTED_SCHEMA, batch_id).filter(F.col("order_day").isin(days))
-    (
-        orders.join(before.select("order_day", "fingerprint"), ["order_day", "fingerprint"], "left_anti")
-        .repartitionByRange("order_day", "fingerprint")
-        .sortWithinPartitions("order_day", "fingerprint")
-        .write.mode("overwrite")
-        .parquet(f"{counted}/batch_id={batch_id}")
-    )
+    not_counted(orders, before).write.mode("overwrite").parquet(f"{counted}/batch_id={batch_id}")
     added = _daily_totals(spark.read.schema(COUNTED_SCHEMA).parquet(f"{counted}/batch_id={batch_id}"))
     last = _of_earlier_batches(spark, totals, TOTALS_SCHEMA, batch_id).filter(F.col("batch_id") == F.lit(batch_id - 1))
     sums = [c for c in added.columns if c not in ("market_id", "order_day")]

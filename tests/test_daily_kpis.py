@@ -90,3 +90,11 @@ def test_files_without_orders_give_an_empty_table(spark, tmp_path):
     _arrive(spark, {"feed/2015-01-21/batch-0001.csv": [feed.HEADER_LINE, "1,not an order"]}, landing)
     feed_stream.run_until_done(daily_kpis.start_daily_kpis(spark, landing, out, checkpoint))
     assert daily_kpis.daily_kpis(spark, out).collect() == []
+
+
+def test_orders_counted_before_are_not_gathered_on_the_driver(spark):
+    rows = [(1, dt.date(2015, 1, day), mark, 30.0, None) for day, mark in [(21, "a"), (21, "b"), (22, "a")]]
+    orders = spark.createDataFrame(rows, daily_kpis.COUNTED_SCHEMA.removesuffix(", batch_id bigint"))
+    new = daily_kpis.not_counted(orders, orders.filter("order_day = DATE'2015-01-21' AND fingerprint = 'a'"))
+    assert [(r["order_day"].day, r["fingerprint"]) for r in new.collect()] == [(21, "b"), (22, "a")]
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
