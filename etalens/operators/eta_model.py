@@ -59,7 +59,8 @@ def known_features(orders: DataFrame) -> DataFrame:
 def with_history(orders: DataFrame, learned_from: Column, target: str = "actual_duration_mins") -> DataFrame:
     """Add ``f_past_<key>``, the mean delivery time of the other orders of the same store and category.
 
-    Only orders where ``learned_from`` holds count, and an order never counts for itself.
+    Only orders where ``learned_from`` holds count, and an order never counts for itself.  A task
+    holds the histories of its stores in memory and streams the orders past them, however many.
     """
     rows = orders.withColumn("__value", F.when(learned_from, F.col(target)))
     mean = rows.agg(F.avg("__value")).scalar()
@@ -68,6 +69,8 @@ def with_history(orders: DataFrame, learned_from: Column, target: str = "actual_
         past = rows.filter(F.col("__value").isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(
             F.count("__value").alias("__n"), F.sum("__value").alias("__sum")
         )
+        if key == "store_id":
+            past = past.hint("shuffle_hash")
         own = F.coalesce("__value", F.lit(0.0))
         others = F.coalesce("__n", F.lit(0)) - F.col("__value").isNotNull().cast("int")
         total = F.coalesce("__sum", F.lit(0.0)) - own
@@ -88,9 +91,10 @@ def predict_delivery_times(orders: DataFrame, phases: tuple[str, str] = config.F
     spark = orders.sparkSession
     first = F.col("phase") == F.lit(phases[0])
     path = run_dir(spark, "eta_features")
-    prepared = with_history(known_features(orders), first)
-    inputs = [c for c in prepared.columns if c.startswith("f_")]
-    prepared.select("id", first.alias("known"), "actual_duration_mins", "estimated_total_mins", *inputs).write.parquet(path)
+    # the many features come after the joins, which would shuffle them
+    prepared = known_features(with_history(orders.withColumn("known", first), F.col("known")))
+    inputs = sorted((c for c in prepared.columns if c.startswith("f_")), key=lambda c: c.startswith("f_past_"))
+    prepared.select("id", "known", "actual_duration_mins", "estimated_total_mins", *inputs).write.parquet(path)
     stored = VectorAssembler(inputCols=inputs, outputCol="features").transform(spark.read.parquet(path))
     known, later = stored.filter("known"), stored.filter(~F.col("known"))
     if known.isEmpty():

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from etalens.operators.eta_model import predict_delivery_times
+from etalens.operators.eta_model import predict_delivery_times, with_history
 from etalens.operators.ranking import rank_of_chronological_ids, split_fraction
 from etalens.plans import tables
 
@@ -44,3 +44,12 @@ def test_unknown_stores_missing_values_and_nothing_to_learn_from(orders):
     assert all(5 <= r["eta_mins"] <= 120 for r in predict_delivery_times(changed).collect())
     alone = predict_delivery_times(changed.filter(F.col("phase") == AFTER))
     assert {r["eta_mins"] for r in alone.collect()} == {5.0}
+
+
+def test_orders_are_not_sorted_to_find_the_history_of_their_store(spark):
+    rows = [(1, 7, "pizza", 30.0), (2, 7, "pizza", 50.0), (3, 8, None, 40.0), (4, None, "thai", 20.0)]
+    orders = spark.createDataFrame(rows, "id long, store_id int, store_primary_category string, actual_duration_mins double")
+    got = with_history(orders, F.col("id") < 3)
+    past = {r["id"]: r["f_past_store_id"] for r in got.collect()}
+    assert past == pytest.approx({1: 850 / 21, 2: 830 / 21, 3: 40.0, 4: 40.0})
+    assert "ShuffledHashJoin [store_id" in got._jdf.queryExecution().executedPlan().toString()
