@@ -101,6 +101,20 @@ def test_packed_pieces_are_gapless_and_hold_the_tokens(docs, none, rows):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_known_words_are_not_tokenized_again():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, words = Tokenizer.from_file(path), packing.WordTokenizer(path)
+    # made up for the test: letters that lower-case to two, marks that the vocabulary adds, no text
+    texts = ["İstanbul mañana, don't stop", "one<|endoftext|>two <|ENDOFTEXT|>", None, "stop. One two " * 80]
+    expected = [encoder.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in words(pa.array(texts))] == expected
+    words.rest()
+    assert [ids.tolist() for ids in words(pa.array(texts[2:]))] == expected[2:]
+    assert "encoder" not in vars(words)  # the vocabulary was not needed
+
+
 def test_languages(docs, none, rows):
     model = language_id.train_language_field(docs.filter("doc_id % 5 <> 0"))
     got = {r["doc_id"]: r for r in language_id.identify_languages(docs, model).collect()}
