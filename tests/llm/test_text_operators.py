@@ -79,7 +79,8 @@ def test_repeats_match_all_strings(docs, none, rows):
     for doc, x in data.items():
         gone = {k + j for k in range(len(x) - least + 1) if seen[x[k : k + least]] > 1 for j in range(least)}
         kept = bytes(c for k, c in enumerate(x) if k not in gone)
-        expected[doc] = (len(x), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(kept).hexdigest())
+        expected[doc] = (len(x), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(kept).hexdigest(),
+                         kept.decode("utf-8", "ignore"))
     assert {r[0]: tuple(r)[1:] for r in remove_repeats(docs, least).collect()} == expected
     assert remove_repeats(none, least).count() == 0
 
