@@ -5,10 +5,11 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from etalens.llm import class_model, decontamination, jaccard_join, language_id, packing, pseudonyms, quality_rules, web_archive
+from etalens.llm import class_model, decontamination, jaccard_join, language_id, packing, pseudonyms, quality_rules, repeated_spans, web_archive
 from etalens.llm.jaccard_join import jaccard_components
 from etalens.llm.main_text import main_text
 from etalens.llm.repeated_spans import remove_repeats
@@ -72,8 +73,8 @@ def test_a_chain_of_near_copies_stays_whole_over_many_blocks(spark, monkeypatch)
     assert got == {**{k: 0 for k, _ in chain}, **{k: k for k, _ in far}}
 
 
-def test_repeats_match_all_strings(docs, none, rows):
-    least, data = 50, {r[0]: (r[1] or "").encode() for r in rows}
+def _without_repeats(rows, least):
+    data = {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(x[k : k + least] for x in data.values() for k in range(len(x) - least + 1))
     expected = {}
     for doc, x in data.items():
@@ -81,10 +82,33 @@ def test_repeats_match_all_strings(docs, none, rows):
         kept = bytes(c for k, c in enumerate(x) if k not in gone)
         expected[doc] = (len(x), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(kept).hexdigest(),
                          kept.decode("utf-8", "ignore"))
-    assert {r[0]: tuple(r)[1:] for r in remove_repeats(docs, least).collect()} == expected
+    return expected
+
+
+def test_repeats_match_all_strings(docs, none, rows):
+    least = 50
+    assert {r[0]: tuple(r)[1:] for r in remove_repeats(docs, least).collect()} == _without_repeats(rows, least)
     assert remove_repeats(none, least).count() == 0
 
 
+def test_a_passage_in_most_texts_is_searched_in_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "INDEX_BYTES", 1000)
+    groups, whole = [], repeated_spans._shared_spans
+    monkeypatch.setattr(repeated_spans, "_shared_spans", lambda docs, least: groups.append(whole(docs, least)) or groups[0])
+    passage = " ".join(f"p{k * k}" for k in range(30))
+    # made up: own words around the passage, or around a part of it; two pairs share more than the passage
+    texts = [f"{_text('aa', k, 9)} {k} {passage[k % 7 * (k % 3):]} {k} {_text('bb', k // 2 if k < 4 else k, 9)}" for k in range(120)]
+    texts += [f"left {passage} right", f"left {passage} other", "unlike " + "".join(chr(97 + k * k % 23) for k in range(90))]
+    rows = list(enumerate(texts))
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), 50).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == _without_repeats(rows, 50)
+    sizes = Counter()
+    for r in groups[0].collect():
+        for anchor, start, end in zip(*(np.frombuffer(x, np.int64).tolist() for x in (r.anchors, r.starts, r.ends))):
+            sizes[anchor] += end - start
+    assert max(sizes.values()) < 1200
+
+
 def test_packed_pieces_are_gapless_and_hold_the_tokens(docs, none, rows):
     from tokenizers import Tokenizer
 
