@@ -108,3 +108,14 @@ def test_empty_text_survives_the_csv_round_trip(spark, table_dir):
     rows = spark.createDataFrame([(1, ""), (2, None), (3, "NA")], "k int, v string")
     csv_sink(rows, f"{table_dir}/out")
     assert sorted(map(tuple, read_csv_dataset(spark, f"{table_dir}/out", rows.schema).collect())) == [(1, ""), (2, None), (3, "NA")]
+
+
+def test_times_survive_the_csv_round_trip(spark, table_dir):
+    from etalens.sources.files import csv_sink, read_csv_dataset
+
+    times = ["0001-01-01 00:00:00", "1582-10-10 01:02:03.4", "2015-03-08 02:30:00.000001", "9999-12-31 23:59:59.999999",
+             "+10000-01-01 00:00:00", None]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").selectExpr("CAST(t AS TIMESTAMP_NTZ) AS t")
+    csv_sink(rows, f"{table_dir}/out")
+    back = read_csv_dataset(spark, f"{table_dir}/out", rows.schema)
+    assert back.exceptAll(rows).count() == rows.exceptAll(back).count() == 0 and back.dropna().count() == 5
