csv_scan: parse each number of the export once

Symptom: csv_scan needs far more CPU for typing the fields of a CSV export than for reading them.
Evidence: The optimized plan parsed every number at least twice, as the NaN test names its value twice. The generated method grew to 8,374 bytes, above the 8,000 up to which the JVM compiles a method. The stage took 29 s of JVM CPU over 2,006,000 orders.
Fix: Fields are parsed in one step and tested for NaN in the next, so the test reads a parsed value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 656 -> 336 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3467 -> 1298 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.15 -> 19.15 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 661 -> 307 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -44,11 +44,15 @@ def csv_scan(
     from beginning to end, as only that tells quoted line breaks from others, so a large
     export should come in several files.
     """
-    def typed(field: T.StructField) -> Column:
+    whole, numbers = (T.IntegerType, T.LongType), (T.IntegerType, T.LongType, T.DoubleType)
+
+    def parsed(field: T.StructField) -> Column:
         text = F.when(~F.col(field.name).isin(*null_values), F.col(field.name))
-        if isinstance(field.dataType, (T.IntegerType, T.LongType)):
-            return nan_to_null(text.cast("double")).cast(field.dataType)
-        return nan_to_null(text.cast(field.dataType)) if isinstance(field.dataType, T.DoubleType) else text.cast(field.dataType)
+        return text.cast("double" if isinstance(field.dataType, whole) else field.dataType)
+
+    def typed(field: T.StructField) -> Column:
+        value = F.col(field.name)
+        return nan_to_null(value).cast(field.dataType) if isinstance(field.dataType, numbers) else value
 
     texts = (
         spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
@@ -59,7 +63,9 @@ def csv_scan(
         .option("escape", '"')
         .csv(path)
     )
-    return texts.select(*[typed(f).alias(f.name) for f in schema.fields])
+    # Parsing is a step of its own: the NaN test uses its value twice, and would parse each number again.
+    values = texts.select(*[parsed(f).alias(f.name) for f in schema.fields])
+    return values.select(*[typed(f).alias(f.name) for f in schema.fields])
 
 
 def csv_sink(df: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER_FILE) -> None:

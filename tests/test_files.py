@@ -21,3 +21,11 @@ def test_fields_keep_their_text_and_missing_values_are_null(spark, tmp_path):
     assert sorted(got, key=str) == sorted([
         (1, times, "2015-02-02 12:40:00", 7, ' crêpes, "fine"\r\nand \\more ', 3, 2, 2000, 2, 500, 1500, 10.5, None, 8.0, 300, 600.25),
         (None, times, None, 7, None, None, None, None, 2, -5, 1500, None, 1000.0, 0.1, 300, None), last, last], key=str)
+
+
+def test_each_number_is_parsed_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",".join(RAW_COLUMNS) + "\n")
+    read = files.csv_scan(spark, str(tmp_path), RAW_SCHEMA)
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    numbers = [f for f in RAW_SCHEMA.fields if f.dataType.typeName() != "string"]
+    assert plan.count("as double)") == len(numbers) and read.count() == 0
