load_band_stats: sum the overall error up from the load bands

Symptom: load_band_stats reads the order export three times: for the fill values, for the bands and for the overall mean error.
Evidence: 6,018,000 rows read for 2,006,000 orders, in three stages of 6 to 7 s of JVM CPU each, which parse the same times.
Fix: The bands carry the sum and count of their errors, orders without a band included, and the overall mean comes from these six rows at most.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 341 -> 288 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.61 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1564 -> 1065 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.66 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 368 -> 292 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.61 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -232,18 +232,26 @@ def weekday_hour_pivot(clean: DataFrame) -> DataFrame:
 def load_band_stats(clean: DataFrame) -> DataFrame:
     """Orders, MAE, mean duration and on-time percent per observed load band, in band order.
 
-    Rows without a band are left out of the groups but not out of ``overall_mae``.
+    Rows without a band are left out of the groups but not out of ``overall_mae``, which is
+    summed up from the bands, so the orders are read once for both.
     """
-    overall = clean.select(F.avg("abs_error")).scalar()
+    # A handful of rows: one per band, and one for the orders without a band.
+    every_band = Window.partitionBy()
     return (
-        clean.filter(F.col("order_load_band").isNotNull())
-        .groupBy("order_load_band")
+        clean.groupBy("order_load_band")
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.avg("abs_error").alias("mae"),
             F.avg("actual_duration_mins").alias("avg_delivery"),
             _on_time_pct().alias("on_time"),
+            F.sum("abs_error").alias("error_sum"),
+            F.count("abs_error").alias("error_count"),
         )
+        .withColumn(
+            "overall_mae",
+            F.try_divide(F.sum("error_sum").over(every_band), F.sum("error_count").over(every_band)),
+        )
+        .filter(F.col("order_load_band").isNotNull())
         .select(
             label_order("order_load_band", config.ORDER_LOAD_LABELS).alias("band_order"),
             "order_load_band",
@@ -251,7 +259,7 @@ def load_band_stats(clean: DataFrame) -> DataFrame:
             "mae",
             "avg_delivery",
             "on_time",
-            overall.alias("overall_mae"),
+            "overall_mae",
         )
         .orderBy("band_order")
     )
